@@ -30,18 +30,18 @@ def keyword_category(
 ) -> Column:
     """First rule category with a keyword that is a substring of any of ``texts``.
 
-    The texts should already be lower-cased; null texts never match. The rule
-    list compiles to one ``CASE WHEN`` chain, evaluated in generated code.
+    The texts should already be lower-cased; null texts never match. Texts are
+    joined with a newline, which no keyword contains, so a keyword matches the
+    joined text exactly when it is inside one of the texts. Each category is
+    one regular expression of quoted literals, keeping generated code small.
     """
-    texts = [F.coalesce(t, F.lit("")) for t in texts]
+    joined = F.concat_ws("\n", *[F.coalesce(t, F.lit("")) for t in texts])
     expr = None
     for category, words in rules:
-        hit = None
-        for word in words:
-            for t in texts:
-                cond = t.contains(word)
-                hit = cond if hit is None else (hit | cond)
-        if hit is None:
+        words = [w for w in words if w]
+        if not words:
             continue
+        pattern = "|".join("\\Q" + w.replace("\\E", "\\E\\\\E\\Q") + "\\E" for w in words)
+        hit = joined.rlike(pattern)
         expr = F.when(hit, F.lit(category)) if expr is None else expr.when(hit, F.lit(category))
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))

@@ -11,11 +11,16 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "fintally",
-                  shuffle_partitions: int = 8) -> SparkSession:
-    """A session with adaptive execution on and the UI off, for local runs and tests."""
+                  shuffle_partitions: int = 8, driver_memory: str = "12g") -> SparkSession:
+    """A session with adaptive execution on and the UI off, for local runs and tests.
+
+    In local mode the driver JVM runs every task, so its heap is the memory
+    that matters; it only takes effect when this call starts the JVM.
+    """
     spark = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
