@@ -112,3 +112,12 @@ SELECT account_id, CAST(date_trunc('month', txn_ts) AS DATE) AS month_start, key
   count(*) AS lines
 FROM labelled GROUP BY ALL
 """
+
+ACCOUNT_BALANCES = LOADER_CTES + r"""
+SELECT account_id,
+  sum(CASE WHEN contains(coalesce(lower(regexp_replace(direction, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g')), ''), 'exp') THEN -amount_abs
+           WHEN contains(coalesce(lower(regexp_replace(direction, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g')), ''), 'inc') THEN amount_abs
+           ELSE amount END) AS balance,
+  count(*) AS lines, max(txn_ts) AS last_txn_ts
+FROM lines GROUP BY account_id
+"""

@@ -258,3 +258,13 @@ SELECT line_id, merchant FROM merchants
 KEYWORD_LABELS = LOADER_CTES + """
 SELECT line_id, keyword_category FROM labelled
 """
+
+UPSERTED_LINES = """
+SELECT line_id, upload_id, account_id, line_no, field_1, field_2, field_3, field_4, field_5, received_at
+FROM (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY received_at DESC) AS rn FROM statement_lines)
+WHERE rn = 1
+"""
+
+LABELLED_CURRENT_LINES = LOADER_CTES + """
+SELECT line_id, account_id, txn_ts, amount, merchant, keyword_category FROM labelled
+"""
