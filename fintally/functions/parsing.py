@@ -43,10 +43,6 @@ def parse_amount(c: Column | str) -> Column:
     return F.when(valid, kept.try_cast(AMOUNT_TYPE))
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).try_cast("int")
-
-
 def parse_timestamp(c: Column | str) -> Column:
     """Parse a date cell as a wall-clock ``timestamp_ntz``; null when unreadable.
 
@@ -54,23 +50,21 @@ def parse_timestamp(c: Column | str) -> Column:
     ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` (space or ``T``), ``MM/dd/yyyy``
     (always month first) and ``dd-MMM-yyyy`` with an English month in any
     case. Impossible dates and times such as ``2023-02-30`` give null.
+    The digit runs are extracted once and the shape check picks their roles.
     """
     text = strip_ws(missing_as_null(_col(c)))
+    runs = F.regexp_extract_all(text, F.lit("[0-9]+"), 0)
+
+    def n(i: int) -> Column:
+        return F.get(runs, i).cast("int")
+
     month_names = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-    named_month = F.array_position(month_names, F.lower(F.regexp_extract(text, _NAMED_MONTH, 2)))
+    named_month = F.array_position(month_names, F.lower(F.substring(text, 4, 3))).cast("int")
     zero = F.lit(0)
     return (
-        F.when(text.rlike(_ISO_DATE),
-               F.try_make_timestamp_ntz(_part(text, _ISO_DATE, 1), _part(text, _ISO_DATE, 2),
-                                        _part(text, _ISO_DATE, 3), zero, zero, zero))
-        .when(text.rlike(_ISO_DATETIME),
-              F.try_make_timestamp_ntz(_part(text, _ISO_DATETIME, 1), _part(text, _ISO_DATETIME, 2),
-                                       _part(text, _ISO_DATETIME, 3), _part(text, _ISO_DATETIME, 4),
-                                       _part(text, _ISO_DATETIME, 5), _part(text, _ISO_DATETIME, 6)))
-        .when(text.rlike(_US_DATE),
-              F.try_make_timestamp_ntz(_part(text, _US_DATE, 3), _part(text, _US_DATE, 1),
-                                       _part(text, _US_DATE, 2), zero, zero, zero))
+        F.when(text.rlike(_ISO_DATE), F.try_make_timestamp_ntz(n(0), n(1), n(2), zero, zero, zero))
+        .when(text.rlike(_ISO_DATETIME), F.try_make_timestamp_ntz(n(0), n(1), n(2), n(3), n(4), n(5)))
+        .when(text.rlike(_US_DATE), F.try_make_timestamp_ntz(n(2), n(0), n(1), zero, zero, zero))
         .when(text.rlike(_NAMED_MONTH) & (named_month > 0),
-              F.try_make_timestamp_ntz(_part(text, _NAMED_MONTH, 3), named_month.cast("int"),
-                                       _part(text, _NAMED_MONTH, 1), zero, zero, zero))
+              F.try_make_timestamp_ntz(n(1), named_month, n(0), zero, zero, zero))
     )

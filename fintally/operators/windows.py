@@ -4,6 +4,10 @@ A plain ``Window.partitionBy(key)`` puts every row of a key in one task. The
 helpers here split each key into chunks that are contiguous in the window's
 order, run the window inside chunks, and add per-chunk offsets computed from
 a small per-chunk summary. The result equals the unsplit window.
+
+The chunked helpers read their input twice (summary and window). By default
+the input is checkpointed first, to the session's reliable checkpoint
+folder, so the work that produced it runs once and survives executor loss.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fintally.session import reliable_checkpoint
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     """Keep one row per key: the one with the greatest ``order_col``.
@@ -34,6 +40,7 @@ def chunked_running_sum(
     order: Sequence[Column],
     value: Column,
     out: str,
+    materialize: bool = True,
 ) -> DataFrame:
     """Running sum of ``value`` per ``by`` in ``order``, current row included.
 
@@ -43,6 +50,8 @@ def chunked_running_sum(
     over a table with one row per chunk and joined back.
     """
     keyed = df.withColumn("_chunk", chunk).withColumn("_value", value)
+    if materialize:
+        keyed = reliable_checkpoint(keyed)
     parts = [*by, "_chunk"]
     totals = keyed.groupBy(*parts).agg(F.sum("_value").alias("_chunk_total"))
     before = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -62,6 +71,7 @@ def chunked_row_number(
     chunk: Column,
     order: Sequence[Column],
     out: str,
+    materialize: bool = True,
 ) -> DataFrame:
     """``row_number()`` per ``by`` in ``order``, computed chunk by chunk.
 
@@ -70,6 +80,8 @@ def chunked_row_number(
     the row number inside the chunk.
     """
     keyed = df.withColumn("_chunk", chunk)
+    if materialize:
+        keyed = reliable_checkpoint(keyed)
     parts = [*by, "_chunk"]
     counts = keyed.groupBy(*parts).agg(F.count(F.lit(1)).alias("_chunk_rows"))
     before = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fintally.operators import categorizer, spending
 from fintally.plans.statement_reports import labelled_lines
-from fintally.session import checkpoint_root, ensure_checkpoint_dir
+from fintally.session import checkpoint_root, ensure_checkpoint_dir, reliable_checkpoint
 
 
 # Bumped whenever the model's stages change, so older saved models are not reused.
@@ -56,8 +56,8 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def tfidf_description_features(spark: SparkSession, folder: str) -> DataFrame:
     """Non-zero TF-IDF weights (line_id, term, weight), vocabulary fitted on labelled lines."""
-    frame = training_frame(spark, folder).select("line_id", "label", "text", "amount_abs").persist()
-    model = categorizer.text_feature_pipeline().fit(frame.filter(F.col("label").isNotNull()))
+    frame = training_frame(spark, folder).select("line_id", "trains", "text", "amount_abs").persist()
+    model = categorizer.text_feature_pipeline().fit(frame.filter(F.col("trains")))
     return categorizer.tfidf_terms(model, frame)
 
 
@@ -83,7 +83,7 @@ def train_model(spark: SparkSession, folder: str, model_path: str | None = None,
             "line_id", "label", *categorizer.INPUT_COLUMNS))
         report = categorizer.classification_report(
             test.select(F.col("label").alias("truth"), F.col("predicted_category").alias("prediction")))
-        report = report.checkpoint()
+        report = reliable_checkpoint(report)
     finally:
         rows.unpersist()
     return model, report
@@ -109,7 +109,7 @@ def fit_forest(spark: SparkSession, folder: str) -> DataFrame:
     saved for this folder is that same fit and is reused.
     """
     model = load_or_train(spark, folder)
-    rows = _split_frame(spark, folder).filter(F.col("label").isNotNull())
+    rows = _split_frame(spark, folder).filter(F.col("trains"))
     return categorizer.predict(model, rows.select("line_id", "split", "label", *categorizer.INPUT_COLUMNS)) \
                       .select("line_id", "split", "label", "predicted_category")
 
@@ -137,6 +137,6 @@ def categorize_statements(spark: SparkSession, folder: str) -> DataFrame:
 
 def keyword_label_report(spark: SparkSession, folder: str) -> DataFrame:
     """Agreement of keyword labels with users' own labels, per category."""
-    frame = training_frame(spark, folder).filter(F.col("has_category_field") & F.col("label").isNotNull())
+    frame = training_frame(spark, folder).filter(F.col("has_category_field") & F.col("trains"))
     return categorizer.classification_report(
         frame.select(F.col("label").alias("truth"), F.col("keyword_category").alias("prediction")))

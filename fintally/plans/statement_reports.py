@@ -7,7 +7,6 @@ returns a lazy DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fintally.operators import spending, statements
 from fintally.sources.tables import STATEMENT_LINES, STATEMENT_UPLOADS, read_table
@@ -118,7 +117,9 @@ def statement_insights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_balance(spark: SparkSession, folder: str) -> DataFrame:
-    return spending.running_balance(normalized_lines(spark, folder)).select(
+    lines = normalized_lines(spark, folder).select("line_id", "account_id", "txn_ts", "amount", "amount_abs",
+                                                   "direction")
+    return spending.running_balance(lines).select(
         "line_id", "account_id", "txn_ts", "signed_amount", "balance")
 
 
@@ -137,7 +138,3 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_top_merchants(spark: SparkSession, folder: str) -> DataFrame:
     return spending.approx_top_merchants(statements.with_merchant(normalized_lines(spark, folder)))
 
-
-def lines_for_account(spark: SparkSession, folder: str, account_id: int) -> DataFrame:
-    """Normalised lines of one account (the filter runs after parsing, on account_id)."""
-    return normalized_lines(spark, folder).filter(F.col("account_id") == account_id)

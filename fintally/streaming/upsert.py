@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fintally.operators.windows import latest_per_key
+from fintally.session import reliable_checkpoint
 
 PART = "_part"
 
@@ -63,7 +64,7 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
         return batch, parts
     stored = read_parts(spark, path, parts)
     rows = batch if stored is None else stored.unionByName(batch.select(*stored.columns))
-    merged = latest_per_key(rows, list(keys), version).checkpoint()
+    merged = reliable_checkpoint(latest_per_key(rows, list(keys), version))
     overwrite_parts(merged, path)
     return merged, parts
 
