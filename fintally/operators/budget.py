@@ -1,7 +1,7 @@
 """Budget jobs over monthly expense sheets and account salaries.
 
 Expense entries are typed by hand: amounts are raw text and categories vary
-in case and padding. Two views of "spending" exist, as in the project:
+in case and padding. Two views of "spending" exist, each kept on purpose:
 
 * the summary (total spent, savings, extremes, shares) drops income-like
   categories by words and sums *signed* amounts;

@@ -1,4 +1,4 @@
-"""Reading the project's tables from a folder of Parquet files."""
+"""Reading the input tables from a folder of Parquet files."""
 
 from __future__ import annotations
 
