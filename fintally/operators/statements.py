@@ -140,16 +140,17 @@ def current_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted_lines(lines: DataFrame, roles: DataFrame) -> DataFrame:
-    """Current lines of uploads that are not rejected, with their raw role cells.
+    """Current lines of uploads that are not rejected, with raw role cells and parsed values.
 
     The join runs first so that the latest-row window, partitioned by
     (upload_id, line_id), reuses the join's partitioning on upload_id. A
     line_id belongs to one upload, so this equals deduplicating on line_id.
+    Dates and amounts are parsed before the window: a later filter on them
+    cannot move below the window, so each parser runs once per row.
     """
     accepted = roles.filter(F.col("status") != STATUS_REJECTED).select("upload_id", *ROLE_FIELDS)
     joined = lines.join(accepted, "upload_id")
-    latest = latest_per_key(joined, ["upload_id", "line_id"], "received_at")
-    return latest.select(
+    cells = joined.select(
         "line_id", "upload_id", "account_id", "line_no", "received_at",
         cell_at(F.col("date_field")).alias("date_text"),
         cell_at(F.col("amount_field")).alias("amount_text"),
@@ -158,10 +159,15 @@ def accepted_lines(lines: DataFrame, roles: DataFrame) -> DataFrame:
         F.col("amount_field").isNotNull().alias("has_amount_field"),
         F.col("category_field").isNotNull().alias("has_category_field"),
     )
+    parsed = cells.select("*", parse_timestamp(F.col("date_text")).alias("txn_ts"),
+                          parse_amount(F.col("amount_text")).alias("amount"))
+    return latest_per_key(parsed, ["upload_id", "line_id"], "received_at")
 
 
 def with_parsed_cells(accepted: DataFrame) -> DataFrame:
-    """Adds ``txn_ts`` and ``amount`` parsed from the raw date and amount cells."""
+    """Ensures ``txn_ts`` and ``amount`` parsed from the raw date and amount cells are present."""
+    if "txn_ts" in accepted.columns and "amount" in accepted.columns:
+        return accepted
     return accepted.withColumn("txn_ts", parse_timestamp(F.col("date_text"))) \
                    .withColumn("amount", parse_amount(F.col("amount_text")))
 
@@ -217,13 +223,12 @@ def with_keyword_category(df: DataFrame) -> DataFrame:
 
 def parsed_amounts(accepted: DataFrame) -> DataFrame:
     """Raw and parsed amount of every current line of an upload with an amount column."""
-    return accepted.filter("has_amount_field").select(
-        "line_id", F.col("amount_text"), parse_amount(F.col("amount_text")).alias("amount"))
+    return with_parsed_cells(accepted).filter("has_amount_field").select("line_id", "amount_text", "amount")
 
 
 def parsed_dates(accepted: DataFrame) -> DataFrame:
     """Raw and parsed date of every current line of an accepted upload."""
-    return accepted.select("line_id", F.col("date_text"), parse_timestamp(F.col("date_text")).alias("txn_ts"))
+    return with_parsed_cells(accepted).select("line_id", "date_text", "txn_ts")
 
 
 def quarantine(accepted: DataFrame) -> DataFrame:
