@@ -55,14 +55,14 @@ def chunked_running_sum(
     parts = [*by, "_chunk"]
     totals = keyed.groupBy(*parts).agg(F.sum("_value").alias("_chunk_total"))
     before = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*parts, F.coalesce(F.sum("_chunk_total").over(before),
-                                               F.lit(0).cast(totals.schema["_chunk_total"].dataType))
-                            .alias("_offset"))
+    offsets = totals.select(*parts, F.sum("_chunk_total").over(before).alias("_offset"))
     inside = Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = keyed.withColumn("_local", F.sum("_value").over(inside))
-    return (local.join(offsets, on=[local[p].eqNullSafe(offsets[p]) for p in parts])
-            .select(*[local[c] for c in df.columns],
-                    (local["_local"] + offsets["_offset"]).alias(out)))
+    joined = local.join(offsets, on=[local[p].eqNullSafe(offsets[p]) for p in parts])
+    # Null only while every value so far, in this chunk and all earlier ones, is null.
+    total = F.when(local["_local"].isNull() & offsets["_offset"].isNull(), F.lit(None)).otherwise(
+        F.coalesce(local["_local"], F.lit(0)) + F.coalesce(offsets["_offset"], F.lit(0)))
+    return joined.select(*[local[c] for c in df.columns], total.alias(out))
 
 
 def chunked_row_number(

@@ -29,9 +29,19 @@ def default_model_path(spark: SparkSession, folder: str) -> str:
     return os.path.join(checkpoint_root(spark), "fintally", "category-models", key)
 
 
+FRAME_COLUMNS = ("line_id", "account_id", "txn_ts", "description", "description_clean", "amount", "amount_abs",
+                 "merchant", "keyword_category", "category", "has_category_field", "day_of_week", "mode",
+                 "sub_category", "direction")
+
+
 def training_frame(spark: SparkSession, folder: str) -> DataFrame:
-    """Keyword-labelled normalised lines with ``label`` and ``text``."""
-    return categorizer.with_training_labels(labelled_lines(spark, folder))
+    """Keyword-labelled normalised lines with ``label`` and ``text``.
+
+    The lines are checkpointed once: deciding the fallback text needs one
+    pass over them and training or scoring needs more.
+    """
+    lines = reliable_checkpoint(labelled_lines(spark, folder).select(*FRAME_COLUMNS))
+    return categorizer.with_training_labels(lines)
 
 
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +66,7 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def tfidf_description_features(spark: SparkSession, folder: str) -> DataFrame:
     """Non-zero TF-IDF weights (line_id, term, weight), vocabulary fitted on labelled lines."""
-    frame = training_frame(spark, folder).select("line_id", "trains", "text", "amount_abs").persist()
+    frame = training_frame(spark, folder).select("line_id", "trains", "text", "amount_abs")
     model = categorizer.text_feature_pipeline().fit(frame.filter(F.col("trains")))
     return categorizer.tfidf_terms(model, frame)
 

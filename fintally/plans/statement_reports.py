@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fintally.operators import spending, statements
+from fintally.session import reliable_checkpoint
 from fintally.sources.tables import STATEMENT_LINES, STATEMENT_UPLOADS, read_table
 
 
@@ -113,7 +114,10 @@ def biggest_transaction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def statement_insights(spark: SparkSession, folder: str) -> DataFrame:
-    return spending.statement_insights(labelled_lines(spark, folder))
+    """The four parts of the card read one checkpointed copy of the narrow labelled lines."""
+    lines = reliable_checkpoint(labelled_lines(spark, folder).select(
+        "line_id", "account_id", "description", "amount", "amount_abs", "merchant", "keyword_category"))
+    return spending.statement_insights(lines)
 
 
 def running_balance(spark: SparkSession, folder: str) -> DataFrame:
