@@ -50,8 +50,13 @@ def _write_table(df: DataFrame, path: str) -> None:
 
 
 def statement_job(spark: SparkSession, folder: str, out: str, mode: str = BOTH,
-                  model_path: str | None = None) -> DataFrame:
-    """Clean, label, train and/or score every statement line; returns the scored lines."""
+                  model_path: str | None = None, forest: dict | None = None) -> DataFrame:
+    """Clean, label, train and/or score every statement line; returns the scored lines.
+
+    ``mode`` is train (returns the held-out report), predict (loads the
+    model at ``model_path``) or both. ``forest`` overrides model settings
+    such as ``trees`` or ``max_depth``.
+    """
     if mode not in (TRAIN, PREDICT, BOTH):
         raise ValueError(f"mode must be one of {TRAIN}, {PREDICT}, {BOTH}")
     lines = read_table(spark, folder, STATEMENT_LINES)
@@ -65,7 +70,7 @@ def statement_job(spark: SparkSession, folder: str, out: str, mode: str = BOTH,
     frame = categorizer.with_training_labels(statements.with_keyword_category(normalized))
     path = model_path or default_model_path(spark, folder)
     if mode in (TRAIN, BOTH):
-        model, report = _train(frame, path)
+        model, report = _train(frame, path, forest or {})
         _write_table(report, os.path.join(out, "model_report"))
         if mode == TRAIN:
             return report
@@ -83,11 +88,11 @@ def statement_job(spark: SparkSession, folder: str, out: str, mode: str = BOTH,
     return scored
 
 
-def _train(frame: DataFrame, path: str) -> tuple[PipelineModel, DataFrame]:
+def _train(frame: DataFrame, path: str, forest: dict) -> tuple[PipelineModel, DataFrame]:
     split = categorizer.stratified_split(frame).select("line_id", "split")
     rows = frame.join(split, "line_id", "left").persist()
     try:
-        model = categorizer.fit_categorizer(rows.filter(F.col("split") == "train"))
+        model = categorizer.fit_categorizer(rows.filter(F.col("split") == "train"), **forest)
         model.write().overwrite().save(path)
         test = categorizer.predict(model, rows.filter(F.col("split") == "test"))
         report = reliable_checkpoint(categorizer.classification_report(

@@ -62,3 +62,23 @@ def test_statement_csv_round_trip(spark, tmp_path):
     write_csv(lines.select("line_no", "field_2"), str(out))
     again = spark.read.option("header", True).option("escape", '"').csv(str(out))
     assert sorted(again.select(F.col("field_2")).collect()) == sorted(lines.select("field_2").collect())
+
+
+def test_statement_job_train_then_predict(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.001")
+    model = str(tmp_path / "model")
+    # The job's modes and outputs do not depend on the forest size, so a small forest keeps this fast;
+    # the default forest is exercised in test_model.
+    report = jobs.statement_job(spark, folder, str(tmp_path / "train"), jobs.TRAIN, model, {"trees": 20})
+    labels = {r.label for r in report.collect()}
+    assert {"accuracy", "macro avg", "weighted avg"} <= labels
+    scored = jobs.statement_job(spark, folder, str(tmp_path / "both"), jobs.PREDICT, model)
+    first = {r.line_id: r.predicted_category for r in scored.collect()}
+    again = jobs.statement_job(spark, folder, str(tmp_path / "again"), jobs.PREDICT, model)
+    assert {r.line_id: r.predicted_category for r in again.collect()} == first
+    exported = spark.read.option("header", True).option("escape", '"').csv(str(tmp_path / "both" / "scored_lines_csv"))
+    assert exported.count() == len(first)
+    for name in ("unreadable_uploads", "quarantine", "normalized_lines", "spend_by_predicted_category",
+                 "monthly_spend", "statement_insights"):
+        assert os.path.isdir(tmp_path / "both" / name)
+    assert os.path.isdir(tmp_path / "train" / "model_report")
