@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +20,24 @@ from fintally.plans.statement_reports import labelled_lines
 from fintally.session import checkpoint_root, ensure_checkpoint_dir, reliable_checkpoint
 
 
-# Bumped whenever the model's stages change, so older saved models are not reused.
-MODEL_FORMAT = "1"
+# Paths of models trained in this process, per table folder, newest last.
+_TRAINED: dict[str, list[str]] = {}
 
 
-def default_model_path(spark: SparkSession, folder: str) -> str:
-    """Where the category model for the tables in ``folder`` is kept by default."""
-    key = hashlib.sha1(f"{MODEL_FORMAT}:{os.path.abspath(folder)}".encode()).hexdigest()[:16]
-    return os.path.join(checkpoint_root(spark), "fintally", "category-models", key)
+def _folder_key(folder: str) -> str:
+    return hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
+
+
+def new_model_path(spark: SparkSession, folder: str) -> str:
+    """A fresh folder under the checkpoint root for a model trained on the tables in ``folder``."""
+    name = f"{_folder_key(folder)}-{uuid.uuid4().hex[:12]}"
+    return os.path.join(checkpoint_root(spark), "fintally", "category-models", name)
+
+
+def latest_model_path(folder: str) -> str | None:
+    """The newest model trained in this process on the tables in ``folder``, if any."""
+    paths = _TRAINED.get(_folder_key(folder))
+    return paths[-1] if paths else None
 
 
 FRAME_COLUMNS = ("line_id", "account_id", "txn_ts", "description", "description_clean", "amount", "amount_abs",
@@ -81,14 +92,17 @@ def train_model(spark: SparkSession, folder: str, model_path: str | None = None,
                 **params) -> tuple[PipelineModel, DataFrame]:
     """Fit the category model on the training rows and return it with the held-out report.
 
-    The model is saved to ``model_path`` (default: ``default_model_path``).
-    The report is empty when no test rows remain.
+    The model is saved to ``model_path``, which must not exist yet (default:
+    a new folder from ``new_model_path``). The report is empty when no test
+    rows remain.
     """
     ensure_checkpoint_dir(spark)
     rows = _split_frame(spark, folder).persist()
     try:
         model = categorizer.fit_categorizer(rows.filter(F.col("split") == "train"), **params)
-        model.write().overwrite().save(model_path or default_model_path(spark, folder))
+        path = model_path or new_model_path(spark, folder)
+        model.write().save(path)
+        _TRAINED.setdefault(_folder_key(folder), []).append(path)
         test = categorizer.predict(model, rows.filter(F.col("split") == "test").select(
             "line_id", "label", *categorizer.INPUT_COLUMNS))
         report = categorizer.classification_report(
@@ -104,19 +118,18 @@ def train_categorizer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_or_train(spark: SparkSession, folder: str, model_path: str | None = None) -> PipelineModel:
-    """The saved model for ``folder``; trains and saves one first if none exists."""
-    path = model_path or default_model_path(spark, folder)
-    try:
+    """The model at ``model_path``, else the newest one trained here on ``folder``, else a new fit."""
+    path = model_path or latest_model_path(folder)
+    if path is not None:
         return PipelineModel.load(path)
-    except Exception:
-        return train_model(spark, folder, path)[0]
+    return train_model(spark, folder)[0]
 
 
 def fit_forest(spark: SparkSession, folder: str) -> DataFrame:
     """The forest fitted on the training rows; each labelled line with its split and prediction.
 
     Fitting is deterministic for the same rows and seed, so a model already
-    saved for this folder is that same fit and is reused.
+    trained on this folder in this process is that same fit and is reused.
     """
     model = load_or_train(spark, folder)
     rows = _split_frame(spark, folder).filter(F.col("trains"))

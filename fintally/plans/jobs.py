@@ -12,8 +12,8 @@
   valuation, then write the lot table with profit and return, the
   allocation, the profit ranking and the per-account report.
 
-Outputs go to sub-folders of ``out`` and are overwritten on rerun, so a job
-restarted after a failure produces the same files.
+Outputs go to sub-folders of ``out``, which must not exist yet: a job never
+replaces files it did not write, so each run gets its own output folder.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fintally.operators import budget, categorizer, portfolio, spending, statements
-from fintally.plans.categorizer_reports import default_model_path
+from fintally.plans.categorizer_reports import new_model_path
 from fintally.session import reliable_checkpoint
 from fintally.sources.csv import write_csv
 from fintally.sources.tables import (
@@ -46,7 +46,7 @@ BOTH = "both"
 
 
 def _write_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
 
 
 def statement_job(spark: SparkSession, folder: str, out: str, mode: str = BOTH,
@@ -54,8 +54,9 @@ def statement_job(spark: SparkSession, folder: str, out: str, mode: str = BOTH,
     """Clean, label, train and/or score every statement line; returns the scored lines.
 
     ``mode`` is train (returns the held-out report), predict (loads the
-    model at ``model_path``) or both. ``forest`` overrides model settings
-    such as ``trees`` or ``max_depth``.
+    model at ``model_path``) or both. Training saves the model to
+    ``model_path``, which must not exist yet (default: a new folder under the
+    checkpoint root). ``forest`` overrides model settings such as ``trees``.
     """
     if mode not in (TRAIN, PREDICT, BOTH):
         raise ValueError(f"mode must be one of {TRAIN}, {PREDICT}, {BOTH}")
@@ -68,7 +69,9 @@ def statement_job(spark: SparkSession, folder: str, out: str, mode: str = BOTH,
     normalized = statements.normalize(accepted)
     _write_table(normalized.select(*statements.NORMALIZED_COLUMNS), os.path.join(out, "normalized_lines"))
     frame = categorizer.with_training_labels(statements.with_keyword_category(normalized))
-    path = model_path or default_model_path(spark, folder)
+    if mode == PREDICT and model_path is None:
+        raise ValueError("predict mode needs the path of a saved model")
+    path = model_path or new_model_path(spark, folder)
     if mode in (TRAIN, BOTH):
         model, report = _train(frame, path, forest or {})
         _write_table(report, os.path.join(out, "model_report"))
@@ -93,7 +96,7 @@ def _train(frame: DataFrame, path: str, forest: dict) -> tuple[PipelineModel, Da
     rows = frame.join(split, "line_id", "left").persist()
     try:
         model = categorizer.fit_categorizer(rows.filter(F.col("split") == "train"), **forest)
-        model.write().overwrite().save(path)
+        model.write().save(path)
         test = categorizer.predict(model, rows.filter(F.col("split") == "test"))
         report = reliable_checkpoint(categorizer.classification_report(
             test.select(F.col("label").alias("truth"), F.col("predicted_category").alias("prediction"))))
