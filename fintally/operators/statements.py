@@ -142,11 +142,13 @@ def current_lines(lines: DataFrame) -> DataFrame:
 def accepted_lines(lines: DataFrame, roles: DataFrame) -> DataFrame:
     """Current lines of uploads that are not rejected, with raw role cells and parsed values.
 
-    The join runs first so that the latest-row window, partitioned by
-    (upload_id, line_id), reuses the join's partitioning on upload_id. A
-    line_id belongs to one upload, so this equals deduplicating on line_id.
-    Dates and amounts are parsed before the window: a later filter on them
-    cannot move below the window, so each parser runs once per row.
+    The latest delivery of a line is found with a window partitioned by
+    upload_id alone (a line_id belongs to one upload, and a file holds at most
+    thousands of rows), ordered by line_id and newest first: a row is kept
+    when the previous row has another line_id. That window reuses a join on
+    upload_id, and later per-upload steps (previews, per-file counts) reuse
+    its partitioning. Dates and amounts are parsed before the window: a later
+    filter on them cannot move below the window, so each parser runs once.
     """
     accepted = roles.filter(F.col("status") != STATUS_REJECTED).select("upload_id", *ROLE_FIELDS)
     joined = lines.join(accepted, "upload_id")
@@ -161,7 +163,11 @@ def accepted_lines(lines: DataFrame, roles: DataFrame) -> DataFrame:
     )
     parsed = cells.select("*", parse_timestamp(F.col("date_text")).alias("txn_ts"),
                           parse_amount(F.col("amount_text")).alias("amount"))
-    return latest_per_key(parsed, ["upload_id", "line_id"], "received_at")
+    in_file = Window.partitionBy("upload_id").orderBy(F.col("line_id"), F.col("received_at").desc())
+    previous = F.lag("line_id").over(in_file)
+    return (parsed.withColumn("_previous", previous)
+            .filter(F.col("_previous").isNull() | (F.col("_previous") != F.col("line_id")))
+            .drop("_previous"))
 
 
 def with_parsed_cells(accepted: DataFrame) -> DataFrame:
@@ -251,7 +257,10 @@ def line_quality(lines: DataFrame, uploads: DataFrame) -> DataFrame:
     Every upload appears, including those with no rows; no count is null.
     """
     roles = resolve_roles(uploads)
-    deliveries = (lines.groupBy("upload_id", "line_id", "received_at")
+    # One shuffle on upload_id serves all three aggregations, whose keys all
+    # start with it; a file holds at most thousands of rows, so no key is hot.
+    by_upload = lines.select("upload_id", "line_id", "received_at").repartition("upload_id")
+    deliveries = (by_upload.groupBy("upload_id", "line_id", "received_at")
                   .agg(F.count(F.lit(1)).alias("_copies")))
     per_line = (deliveries.groupBy("upload_id", "line_id")
                 .agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_versions")))
@@ -282,7 +291,7 @@ def line_quality(lines: DataFrame, uploads: DataFrame) -> DataFrame:
 
 def row_reconciliation(lines: DataFrame, uploads: DataFrame) -> DataFrame:
     """Declared row count of each upload against the distinct line_ids that arrived."""
-    arrived = lines.groupBy("upload_id").agg(
+    arrived = lines.select("upload_id", "line_id", "line_no").repartition("upload_id").groupBy("upload_id").agg(
         F.count_distinct("line_id").alias("_received"), F.max("line_no").alias("max_line_no"))
     received = F.coalesce(F.col("_received"), F.lit(0).cast("bigint"))
     declared = F.col("declared_rows")
