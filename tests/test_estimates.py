@@ -55,3 +55,23 @@ def test_tfidf_rows_are_unit_length_without_stop_words(spark, data_root):
         terms.add(r.term)
     assert rows and all(abs(n - 1.0) < 1e-9 for n in norms.values())
     assert len(terms) <= 5000 and not {"the", "and", "of"} & terms
+
+
+def test_tfidf_long_form_equals_mllib_vectors(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from fintally.operators import categorizer
+
+    folder = os.path.join(data_root, "sf0.001")
+    frame = categorizer_reports.training_frame(spark, folder)
+    model = categorizer.text_feature_pipeline().fit(frame.filter(F.col("trains")))
+    vocab = next(s.vocabulary for s in model.stages if hasattr(s, "vocabulary"))
+    expected = {}
+    for r in model.transform(frame).select("line_id", "_text_features").collect():
+        v = r["_text_features"]
+        for i, w in zip(v.indices, v.values):
+            if w != 0:
+                expected[(r.line_id, vocab[i])] = w
+    got = {(r.line_id, r.term): r.weight for r in categorizer.tfidf_terms(model, frame).collect()}
+    assert got.keys() == expected.keys()
+    assert all(abs(got[k] - expected[k]) < 1e-9 for k in got)
