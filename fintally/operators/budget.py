@@ -80,6 +80,19 @@ def exclude_income(cleaned: DataFrame, words: Sequence[str] = SUMMARY_INCOME_WOR
     return cleaned.filter(~is_summary_income(F.col("category"), words))
 
 
+def with_budget_category(df: DataFrame) -> DataFrame:
+    """The category the plan groups by: ``predicted_category`` if the table has
+    one, else ``category``, else the constant 'other'. The choice is by column
+    presence, never per row."""
+    if "predicted_category" in df.columns:
+        chosen = F.col("predicted_category")
+    elif "category" in df.columns:
+        chosen = F.col("category")
+    else:
+        chosen = F.lit("other")
+    return df.withColumn("category", chosen)
+
+
 def detect_expenses(cleaned: DataFrame, words: Sequence[str] = PLAN_INCOME_WORDS,
                     sheet: Sequence[str] = ("sheet_id",)) -> DataFrame:
     """Mark the entries the budget plan treats as expenses, with the rule used per sheet.

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fintally.functions.numbers import percent_of
+from fintally.functions.numbers import percent_of, round_half_even
 from fintally.operators.windows import chunked_row_number, latest_per_key
 
 LOT_COLUMNS = ("lot_id", "account_id", "asset_name", "category", "amount_invested",
@@ -34,11 +34,18 @@ def latest_holdings(holdings: DataFrame) -> DataFrame:
     return latest_per_key(holdings, ["lot_id"], "valued_at").select(*LOT_COLUMNS)
 
 
-def lot_profit_loss(latest: DataFrame) -> DataFrame:
-    """Profit and percentage return per lot; a zero-cost lot has no return."""
+def lot_profit_loss(latest: DataFrame, places: int | None = None) -> DataFrame:
+    """Profit and percentage return per lot; a zero-cost lot has no return.
+
+    With ``places`` both are rounded (half up for the decimal profit, half to
+    even for the double return), as in a report that shows cents.
+    """
     profit = F.col("current_value") - F.col("amount_invested")
     invested = F.col("amount_invested")
     pct = F.when(invested != 0, percent_of(F.col("profit_loss"), invested))
+    if places is not None:
+        profit = F.round(profit, places)
+        pct = round_half_even(pct, places)
     return (latest.withColumn("profit_loss", profit)
             .select("lot_id", "account_id", "asset_name", "category", "amount_invested",
                     "current_value", "profit_loss", pct.alias("profit_loss_pct")))

@@ -82,3 +82,47 @@ def test_statement_job_train_then_predict(spark, data_root, tmp_path):
                  "monthly_spend", "statement_insights"):
         assert os.path.isdir(tmp_path / "both" / name)
     assert os.path.isdir(tmp_path / "train" / "model_report")
+
+
+def test_expense_and_portfolio_csv(spark, tmp_path):
+    from decimal import Decimal
+
+    from fintally.sources.csv import read_expense_sheet, read_portfolio
+
+    # Made-up sheet and portfolio exports with padded, capitalised headers.
+    sheet = tmp_path / "sheet.csv"
+    sheet.write_text(" Category ,Amount,Income/Expense\nFood,\"1,200.50\",Expense\nSalary,50000,Income\n")
+    df = read_expense_sheet(spark, str(sheet))
+    assert df.columns == ["category", "amount", "income/expense"]
+    assert [r.amount for r in df.collect()] == ["1,200.50", "50000"]
+    bad = tmp_path / "bad.csv"
+    bad.write_text("Category,Value\nFood,1\n")
+    try:
+        read_expense_sheet(spark, str(bad))
+    except ValueError as err:
+        assert "amount" in str(err)
+    else:
+        raise AssertionError("sheet without amount accepted")
+    lots = tmp_path / "lots.csv"
+    lots.write_text("Date,Asset,Investment Type,Amount Invested,Current Value,Risk Level\n"
+                    "2024-01-05,Gold ETF,Commodity,\"5,000\",5400.50,Low\n2024-02-30,X,Equity,oops,1,High\n")
+    p = read_portfolio(spark, str(lots)).collect()
+    assert (p[0].asset_name, p[0].amount_invested, p[0].current_value, str(p[0].date_invested)) == (
+        "Gold ETF", Decimal("5000.00"), Decimal("5400.50"), "2024-01-05")
+    assert p[1].amount_invested is None and p[1].date_invested is None and p[1]["risk level"] == "High"
+
+
+def test_budget_category_choice_and_rounded_returns(spark):
+    from decimal import Decimal
+
+    from fintally.operators import budget as b
+    from fintally.operators import portfolio as pf
+
+    both = spark.createDataFrame([("food", "dining")], "category string, predicted_category string")
+    assert b.with_budget_category(both).first().category == "dining"
+    none = spark.createDataFrame([(1,)], "amount int")
+    assert b.with_budget_category(none).first().category == "other"
+    lots = spark.createDataFrame([(1, 1, "A", "Equity", Decimal("3"), Decimal("4"))],
+                                 "lot_id long, account_id long, asset_name string, category string, "
+                                 "amount_invested decimal(18,2), current_value decimal(18,2)")
+    assert pf.lot_profit_loss(lots, places=2).first().profit_loss_pct == 33.33
