@@ -50,21 +50,22 @@ def parse_timestamp(c: Column | str) -> Column:
     ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` (space or ``T``), ``MM/dd/yyyy``
     (always month first) and ``dd-MMM-yyyy`` with an English month in any
     case. Impossible dates and times such as ``2023-02-30`` give null.
-    The digit runs are extracted once and the shape check picks their roles.
+    Each pattern fixes the width of every field, so once its shape matches
+    the fields are read by position.
     """
     text = strip_ws(missing_as_null(_col(c)))
-    runs = F.regexp_extract_all(text, F.lit("[0-9]+"), 0)
 
-    def n(i: int) -> Column:
-        return F.get(runs, i).cast("int")
+    def n(pos: int, width: int) -> Column:
+        return F.substring(text, pos, width).cast("int")
 
     month_names = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
     named_month = F.array_position(month_names, F.lower(F.substring(text, 4, 3))).cast("int")
     zero = F.lit(0)
     return (
-        F.when(text.rlike(_ISO_DATE), F.try_make_timestamp_ntz(n(0), n(1), n(2), zero, zero, zero))
-        .when(text.rlike(_ISO_DATETIME), F.try_make_timestamp_ntz(n(0), n(1), n(2), n(3), n(4), n(5)))
-        .when(text.rlike(_US_DATE), F.try_make_timestamp_ntz(n(2), n(0), n(1), zero, zero, zero))
+        F.when(text.rlike(_ISO_DATE), F.try_make_timestamp_ntz(n(1, 4), n(6, 2), n(9, 2), zero, zero, zero))
+        .when(text.rlike(_ISO_DATETIME),
+              F.try_make_timestamp_ntz(n(1, 4), n(6, 2), n(9, 2), n(12, 2), n(15, 2), n(18, 2)))
+        .when(text.rlike(_US_DATE), F.try_make_timestamp_ntz(n(7, 4), n(1, 2), n(4, 2), zero, zero, zero))
         .when(text.rlike(_NAMED_MONTH) & (named_month > 0),
-              F.try_make_timestamp_ntz(n(1), named_month, n(0), zero, zero, zero))
+              F.try_make_timestamp_ntz(n(8, 4), named_month, n(1, 2), zero, zero, zero))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "null", "NULL", "NaN", "nan", "None", "<NA>")
 
 # ASCII white space: space, tab, newline, carriage return, form feed, vertical tab.
-_WS = "[ \\t\\n\\r\\f\\x0B]"
+_WS_CHARS = " \t\n\r\f\x0b"
 
 
 def _col(c: Column | str) -> Column:
@@ -22,8 +22,12 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing white space, tabs included (``trim`` keeps tabs)."""
-    return F.regexp_replace(_col(c), f"^{_WS}+|{_WS}+$", "")
+    """Remove leading and trailing white space, tabs included.
+
+    A plain ``trim`` only removes spaces, so the white-space characters are
+    given explicitly; no regular expression is needed.
+    """
+    return F.trim(_col(c), F.lit(_WS_CHARS))
 
 
 def clean_text(c: Column | str) -> Column:
