@@ -39,7 +39,8 @@ def parse_amount(c: Column | str) -> Column:
     """
     cell = missing_as_null(_col(c))
     kept = F.regexp_replace(cell, "[^0-9.\\-]", "")
-    valid = kept.rlike("^-?[0-9]{0,14}(\\.[0-9]*)?$") & kept.rlike("[0-9]")
+    # Optional minus, at least one digit (the look-ahead), at most 14 before the point.
+    valid = kept.rlike("^-?(?=\\.?[0-9])[0-9]{0,14}(\\.[0-9]*)?$")
     return F.when(valid, kept.try_cast(AMOUNT_TYPE))
 
 

@@ -18,7 +18,8 @@ from fintally.sources.tables import HOLDINGS, table_stream_path
 from fintally.streaming.statement_stream import state_folder
 from fintally.streaming.upsert import PART, merge_latest, range_part, read_parts
 
-LOTS_PER_PART = 4096
+# Lots per state partition: about a million latest valuations (~100 MB).
+LOTS_PER_PART = 1 << 20
 
 
 def run_holdings_stream(spark: SparkSession, source: str, state: str, ids_per_part: int = LOTS_PER_PART,

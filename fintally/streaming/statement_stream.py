@@ -25,7 +25,10 @@ from fintally.session import checkpoint_root, ensure_checkpoint_dir
 from fintally.sources.tables import STATEMENT_LINES, STATEMENT_UPLOADS, read_table, table_stream_path
 from fintally.streaming.upsert import PART, merge_latest, range_part, read_derived, read_parts, replace_derived
 
-UPLOADS_PER_PART = 64
+# Uploads per state partition. A file averages about 130 rows, so 16,384
+# uploads are roughly 2 million rows (a few hundred MB) per partition: about
+# 10^5 partitions at 100 TB, and a handful for small tables.
+UPLOADS_PER_PART = 16384
 STATE_FORMAT = "1"
 
 LINE_COLUMNS = ("line_id", "upload_id", "account_id", "line_no", "field_1", "field_2", "field_3",
