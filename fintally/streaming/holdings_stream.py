@@ -47,6 +47,6 @@ def latest_lots_table(spark: SparkSession, state: str) -> DataFrame:
 def streaming_latest_holdings(spark: SparkSession, folder: str) -> DataFrame:
     """The latest valuation per lot after streaming every stored valuation."""
     source = table_stream_path(folder, HOLDINGS)
-    state = state_folder(spark, "streaming_latest_holdings", source)
+    state = state_folder(spark, "streaming_latest_holdings", source, LOTS_PER_PART)
     run_holdings_stream(spark, source, state)
     return latest_lots_table(spark, state)

@@ -29,7 +29,7 @@ from fintally.streaming.upsert import PART, merge_latest, range_part, read_deriv
 # uploads are roughly 2 million rows (a few hundred MB) per partition: about
 # 10^5 partitions at 100 TB, and a handful for small tables.
 UPLOADS_PER_PART = 16384
-STATE_FORMAT = "1"
+STATE_FORMAT = "2"
 
 LINE_COLUMNS = ("line_id", "upload_id", "account_id", "line_no", "field_1", "field_2", "field_3",
                 "field_4", "field_5", "received_at")
@@ -40,9 +40,13 @@ MONTHLY = "monthly"
 BALANCE = "balance"
 
 
-def state_folder(spark: SparkSession, job: str, source: str) -> str:
-    """Durable folder of one streaming job over one source, under the checkpoint root."""
-    key = hashlib.sha1(f"{STATE_FORMAT}:{os.path.abspath(source)}".encode()).hexdigest()[:16]
+def state_folder(spark: SparkSession, job: str, source: str, ids_per_part: int = UPLOADS_PER_PART) -> str:
+    """Durable folder of one streaming job over one source, under the checkpoint root.
+
+    The partition size is part of the key: a resumed job must keep the
+    partitioning its stored rows were written with.
+    """
+    key = hashlib.sha1(f"{STATE_FORMAT}:{ids_per_part}:{os.path.abspath(source)}".encode()).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "fintally", "streams", f"{job}-{key}")
 
 
