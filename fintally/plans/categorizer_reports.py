@@ -9,35 +9,53 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fintally.operators import categorizer, spending
 from fintally.plans.statement_reports import labelled_lines
+from fintally.sources.tables import STATEMENT_LINES, STATEMENT_UPLOADS, read_table
 from fintally.session import checkpoint_root, ensure_checkpoint_dir, reliable_checkpoint
 
 
-# Paths of models trained in this process, per table folder, newest last.
-_TRAINED: dict[str, list[str]] = {}
+# Bumped whenever the model's stages change, so older saved models are not reused.
+MODEL_FORMAT = "2"
 
 
-def _folder_key(folder: str) -> str:
-    return hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
+def data_fingerprint(spark: SparkSession, folder: str) -> str:
+    """Identifies the statement tables in ``folder``: their files and row counts.
+
+    Parquet row counts come from file footers, so this reads no data pages.
+    """
+    lines = read_table(spark, folder, STATEMENT_LINES)
+    uploads = read_table(spark, folder, STATEMENT_UPLOADS)
+    parts = [MODEL_FORMAT, *sorted(lines.inputFiles()), *sorted(uploads.inputFiles()),
+             str(lines.count()), str(uploads.count())]
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+def _models_root(spark: SparkSession, folder: str) -> str:
+    return os.path.join(checkpoint_root(spark), "fintally", "category-models", data_fingerprint(spark, folder))
 
 
 def new_model_path(spark: SparkSession, folder: str) -> str:
-    """A fresh folder under the checkpoint root for a model trained on the tables in ``folder``."""
-    name = f"{_folder_key(folder)}-{uuid.uuid4().hex[:12]}"
-    return os.path.join(checkpoint_root(spark), "fintally", "category-models", name)
+    """A fresh folder for a model trained on the tables in ``folder``; names sort by time."""
+    return os.path.join(_models_root(spark, folder), f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
 
 
-def latest_model_path(folder: str) -> str | None:
-    """The newest model trained in this process on the tables in ``folder``, if any."""
-    paths = _TRAINED.get(_folder_key(folder))
-    return paths[-1] if paths else None
+def saved_model_paths(spark: SparkSession, folder: str) -> list[str]:
+    """Models saved earlier for exactly these tables, oldest first (a listing, no data read)."""
+    pattern = os.path.join(_models_root(spark, folder), "*", "metadata")
+    try:
+        files = spark.read.text(pattern).select(F.col("_metadata.file_path").alias("f")).distinct().collect()
+    except AnalysisException:
+        return []
+    return sorted({r.f.rsplit("/metadata/", 1)[0] for r in files})
 
 
 FRAME_COLUMNS = ("line_id", "account_id", "txn_ts", "description", "description_clean", "amount", "amount_abs",
@@ -100,9 +118,7 @@ def train_model(spark: SparkSession, folder: str, model_path: str | None = None,
     rows = _split_frame(spark, folder).persist()
     try:
         model = categorizer.fit_categorizer(rows.filter(F.col("split") == "train"), **params)
-        path = model_path or new_model_path(spark, folder)
-        model.write().save(path)
-        _TRAINED.setdefault(_folder_key(folder), []).append(path)
+        model.write().save(model_path or new_model_path(spark, folder))
         test = categorizer.predict(model, rows.filter(F.col("split") == "test").select(
             "line_id", "label", *categorizer.INPUT_COLUMNS))
         report = categorizer.classification_report(
@@ -118,10 +134,14 @@ def train_categorizer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_or_train(spark: SparkSession, folder: str, model_path: str | None = None) -> PipelineModel:
-    """The model at ``model_path``, else the newest one trained here on ``folder``, else a new fit."""
-    path = model_path or latest_model_path(folder)
-    if path is not None:
-        return PipelineModel.load(path)
+    """The model at ``model_path``, else the newest one saved for these exact tables, else a new fit."""
+    if model_path is not None:
+        return PipelineModel.load(model_path)
+    for path in reversed(saved_model_paths(spark, folder)):
+        try:
+            return PipelineModel.load(path)
+        except Exception:
+            continue  # an unfinished save; try an older one
     return train_model(spark, folder)[0]
 
 
@@ -129,7 +149,7 @@ def fit_forest(spark: SparkSession, folder: str) -> DataFrame:
     """The forest fitted on the training rows; each labelled line with its split and prediction.
 
     Fitting is deterministic for the same rows and seed, so a model already
-    trained on this folder in this process is that same fit and is reused.
+    saved for exactly these tables is that same fit and is reused.
     """
     model = load_or_train(spark, folder)
     rows = _split_frame(spark, folder).filter(F.col("trains"))
