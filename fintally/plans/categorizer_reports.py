@@ -24,7 +24,7 @@ from fintally.session import checkpoint_root, ensure_checkpoint_dir, reliable_ch
 
 
 # Bumped whenever the model's stages change, so older saved models are not reused.
-MODEL_FORMAT = "2"
+MODEL_FORMAT = "3"
 
 
 def data_fingerprint(spark: SparkSession, folder: str) -> str:
