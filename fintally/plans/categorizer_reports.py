@@ -24,7 +24,7 @@ from fintally.session import checkpoint_root, ensure_checkpoint_dir, reliable_ch
 
 
 # Bumped whenever the model's stages change, so older saved models are not reused.
-MODEL_FORMAT = "3"
+MODEL_FORMAT = "4"
 
 
 def data_fingerprint(spark: SparkSession, folder: str) -> str:
@@ -96,7 +96,7 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
 def tfidf_description_features(spark: SparkSession, folder: str) -> DataFrame:
     """Non-zero TF-IDF weights (line_id, term, weight), vocabulary fitted on labelled lines."""
     frame = training_frame(spark, folder).select("line_id", "trains", "text", "amount_abs")
-    model = categorizer.text_feature_pipeline().fit(frame.filter(F.col("trains")))
+    model = categorizer.fit_text_features(frame.filter(F.col("trains")))
     return categorizer.tfidf_terms(model, frame)
 
 

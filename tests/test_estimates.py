@@ -64,7 +64,7 @@ def test_tfidf_long_form_equals_mllib_vectors(spark, data_root):
 
     folder = os.path.join(data_root, "sf0.001")
     frame = categorizer_reports.training_frame(spark, folder)
-    model = categorizer.text_feature_pipeline().fit(frame.filter(F.col("trains")))
+    model = categorizer.fit_text_features(frame.filter(F.col("trains")))
     vocab = next(s.vocabulary for s in model.stages if hasattr(s, "vocabulary"))
     expected = {}
     for r in model.transform(frame).select("line_id", "_text_features").collect():
