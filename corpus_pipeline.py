@@ -23,8 +23,7 @@ def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def keep_good(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, fitted to the folder's labels, does not reject."""
-    labels = read_table(spark, folder, "labels")
-    model = quality.fit_quality(corpus_queries.quality_training_rows(documents, labels))
+    model = corpus_queries.quality_model(documents, read_table(spark, folder, "labels"))
     return without(documents, quality.score_quality(documents, model).filter(F.col("score") < corpus_queries.GOOD_SCORE))
 
 

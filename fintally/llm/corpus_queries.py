@@ -47,16 +47,15 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
-def quality_training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Text and quality label of the labelled documents outside the held-out quarter."""
-    rows = labels.filter(id_remainder(4) != 2).select("doc_id", F.col("quality").alias("label"))
-    return documents.select("doc_id", "text").join(rows, "doc_id").select("text", "label")
+def quality_model(documents: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """The quality classifier, fitted to labelled documents outside the held-out quarter."""
+    return quality.fit_quality(quality.labelled_sample(documents, labels.filter(id_remainder(4) != 2), "quality"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, by a model fitted to three quarters of the labelled ones."""
     documents = read_table(spark, folder, "documents")
-    model = quality.fit_quality(quality_training_rows(documents, read_table(spark, folder, "labels")))
+    model = quality_model(documents, read_table(spark, folder, "labels"))
     return quality.score_quality(documents, model).select(
         "doc_id", (id_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from struct import pack
 from typing import NamedTuple
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -22,17 +24,19 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fintally.llm.storage import stored
-from fintally.llm.text_arrays import blocks
+from fintally.llm.text_arrays import NOT_SPACE, SAME_BYTE, blocks, split_words
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 2
 #: Tokens that separate one size from the next.
 SIZE_STEP = 16
+#: Counts of a size in a task (12 bytes each) that may be broadcast; with more, pieces are shuffled to them.
+BROADCAST_COUNTS = 4_000_000
 _CACHED_WORDS = 1_000_000
 
 
 class TokenCache(dict):
-    """Token ids of stretches of text without ASCII white space, as little-endian 32-bit integers.
+    """Token ids (little-endian 32-bit) of stretches of text without ASCII white space, by their 64-bit hash.
 
     Only for tokenizers that treat such stretches independently. Kept by each
     Python worker from task to task and emptied when full.
@@ -42,34 +46,71 @@ class TokenCache(dict):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.letters: dict[int, str] = {}
+        self.stops = {"": b""} | {c: self._ids(c).tobytes() for c in ".,"}
         self.mark = self._ids("\x01")
+        # Words of letters may go straight to the model if the steps before it only
+        # lower their case, spell their bytes and split off a full stop or comma.
+        probes = ["Qwertyuiopasdfghjklzxcvbnm", "Größe", "été", "Straße.", "niño,"]
+        self.plain = all(self._plain_ids(p) == self._ids(p).tobytes() for p in probes)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode new words a thousand at a time, with a rare character between them to tell them apart."""
-        alone = [w for w in words if b"\x01" in w] if len(self.mark) == 1 else words
-        self.update((w, self._ids(w.decode("utf-8", "replace")).tobytes()) for w in alone)
-        words = [w for w in words if w not in self] if alone else words
-        for k in range(0, len(words), 1000):
-            some = words[k:k + 1000]
-            ids = self._ids(b" \x01 ".join([*some, b""]).decode("utf-8", "replace"))
+    def _plain_ids(self, word: str) -> bytes | None:
+        """Ids of a word of letters with at most a full stop or comma after it; None for other words."""
+        stop = word[-1] if word[-1] in self.stops else ""
+        word = word[:-1] if stop else word
+        if "\u03a3" in word or not (word := word.lower()).isalpha():  # a capital sigma's lower case depends on its place
+            return None
+        if not word.isascii():
+            if not is_normalized("NFC", word):
+                return None
+            for c in {*word} - {*map(chr, self.letters)}:
+                self.letters[ord(c)] = "".join(x for x, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(c))
+            word = word.translate(self.letters)
+        ids = [t.id for t in self.model.tokenize(word)]
+        return pack(f"<{len(ids)}I", *ids) + self.stops[stop]
+
+    def _learn(self, words: dict[int, str]) -> None:
+        """Encode new words; those that aren't plain a thousand at a time, with a rare character between them."""
+        rest = []
+        for key, word in words.items():
+            ids = self._plain_ids(word) if self.plain else None
+            if ids is None and (len(self.mark) != 1 or "\x01" in word):
+                ids = self._ids(word).tobytes()
+            if ids is None:
+                rest.append((key, word))
+            else:
+                self[key] = ids
+        for k in range(0, len(rest), 1000):
+            some = rest[k:k + 1000]
+            ids = self._ids(" \x01 ".join([*(w for _, w in some), ""]))
             ends = np.flatnonzero(ids == self.mark[0])
-            starts = np.concatenate([[0], ends[:-1] + 1])
-            joined = ids.tobytes()
-            self.update((w, joined[a:b]) for w, a, b in zip(some, (4 * starts).tolist(), (4 * ends).tolist(), strict=True))
-
-    def encode(self, text: bytes) -> bytes:
-        """Token ids of a text."""
-        words = text.split()
-        new = list({w for w in words if w not in self})
-        if new:
-            if len(self) > _CACHED_WORDS:
-                self.clear()
-                new = list(set(words))
-            self._learn(new)
-        return b"".join(map(self.__getitem__, words))
+            starts, joined = np.concatenate([[0], ends[:-1] + 1]), ids.tobytes()
+            self.update((key, joined[a:b]) for (key, _), a, b in
+                        zip(some, (4 * starts).tolist(), (4 * ends).tolist(), strict=True))
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts end to end, and where each text's begin."""
+        words = split_words(data, offsets, NOT_SPACE, SAME_BYTE)
+        if len(self) > _CACHED_WORDS:
+            self.clear()
+        distinct, where, each = np.unique(words.hashes, return_index=True, return_inverse=True)
+        keys = distinct.tolist()
+        found = list(map(self.get, keys))
+        text = data.tobytes()
+        new = [k for k, ids in enumerate(found) if ids is None]
+        spans = zip(words.starts[where[new]].tolist(), words.ends[where[new]].tolist(), strict=True)
+        self._learn({keys[k]: text[a:b].decode("utf-8", "replace") for k, (a, b) in zip(new, spans, strict=True)})
+        for k in new:
+            found[k] = self[keys[k]]
+        ids = np.frombuffer(b"".join(found), "<u4")
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts, sizes = (np.cumsum(sizes) - sizes)[each], sizes[each]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)], ends[words.first]
 
 
 _caches: dict[str, TokenCache] = {}
@@ -87,10 +128,12 @@ def cut_documents(documents: DataFrame, tokenizer_path: str, id_col: str, text_c
         part, seen = TaskContext.get().partitionId(), np.zeros(sequence_tokens // SIZE_STEP + 2, np.int64)
         end = np.array([end_token], "<u4").tobytes()
         for batch in batches:
-            for row, data, offsets in blocks(batch["text"]):
-                text, owners, starts, lengths, totals, ids = data.tobytes(), [], [], [], [], []
+            for row, data, offsets in blocks(batch["text"], 4 << 20):
+                owners, starts, lengths, totals, ids = [], [], [], [], []
+                encoded, first = cache.encode(data, offsets)
+                encoded, first = encoded.tobytes(), (4 * first).tolist()
                 for k in range(len(offsets) - 1):
-                    tokens = cache.encode(text[offsets[k]:offsets[k + 1]]) + end
+                    tokens = encoded[first[k]:first[k + 1]] + end
                     for start in range(0, len(tokens), 4 * sequence_tokens):
                         ids.append(tokens[start:start + 4 * sequence_tokens])
                         owners.append(row + k)
@@ -231,10 +274,12 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, id_col: str = "doc
             slot[rows] = within % layout.pieces[s][k]
         return pd.DataFrame({"sequence_id": sequence, "slot": slot})
 
-    # Places within a task become ranks among all pieces of the size: one short list for each task.
+    # Places within a task become ranks among all pieces of the size, by one short list for each task.
     earlier = Window.partitionBy("size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = (counts.select("part", "size", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
               .groupBy("part").agg(F.map_from_entries(F.collect_list(F.struct("size", "before"))).alias("before")))
+    if counts.count() <= BROADCAST_COUNTS:
+        before = F.broadcast(before)
     placed = (pieces.join(before, "part")
               .withColumn("at", assign("size", F.col("place") + F.col("before")[F.col("size")]))
               .select("doc_id", "start", "length", "ids", "doc_tokens", "size", "at.*"))

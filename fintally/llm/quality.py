@@ -1,9 +1,9 @@
 """A quality classifier: support vectors over naive Bayes features.
 
 Each text becomes a set of n-grams. An n-gram's weight is the log ratio of its
-share in good and in bad labelled texts, counted over all of them with Spark.
-A linear model with hinge loss is fitted to the weighted sets by dual coordinate
-descent, on a bounded sample, and its margin is turned into a probability.
+share in good and in bad labelled texts. A linear model with hinge loss is fitted to
+the weighted sets by dual coordinate descent, and its margin is turned into a
+probability. Fitting takes a bounded sample of the labelled texts; scoring takes all.
 
 The n-grams are of word shapes as well as words. A shape keeps case, digits and
 punctuation but not letters (``Word,`` is ``Aa,``), and marks a word that repeats
@@ -20,13 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fintally.llm.storage import stored
-from fintally.llm.text_arrays import LOWER, NOT_SPACE, blocks, mix, split_words
+from fintally.llm.text_arrays import NOT_SPACE, SAME_BYTE, blocks, mix, split_words
 
-#: Labelled rows, at most, that the linear model is fitted to. Counts cover all rows.
+#: Labelled documents, at most, that the model is fitted to.
 FIT_ROWS = 20_000
 FEATURES = 1 << 18
-_SAME_BYTE = np.arange(256, dtype=np.uint8)
 #: Letters to ``A`` or ``a`` (non-ASCII bytes count as ``a``), digits to ``0``.
 _SHAPE = np.array([0x41 if 0x41 <= b <= 0x5A else 0x61 if 0x61 <= b <= 0x7A or b >= 0x80
                    else 0x30 if 0x30 <= b <= 0x39 else b for b in range(256)], np.uint8)
@@ -39,7 +37,7 @@ def _shape_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     keep[1:] = shape[1:] != shape[:-1]
     keep[offsets[:-1][offsets[:-1] < len(shape)]] = True
     places = np.concatenate([[0], np.cumsum(keep)])
-    return split_words(shape[keep], places[offsets], NOT_SPACE, _SAME_BYTE).hashes
+    return split_words(shape[keep], places[offsets], NOT_SPACE, SAME_BYTE).hashes
 
 
 def text_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,43 +87,11 @@ def _norms(ratios: np.ndarray, features: np.ndarray, first: np.ndarray) -> np.nd
     return np.sqrt(np.maximum(_sums(ratios[features] ** 2, first), 1e-9))
 
 
-def extract_features(labelled: DataFrame) -> DataFrame:
-    """``features`` (sorted and distinct), ``label`` and a random but stable ``place`` for each labelled text."""
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, data, offsets in blocks(batch["text"]):
-                features, first = text_features(data, offsets)
-                lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(features.astype(np.int32)))
-                rest = batch.slice(row, len(lists))
-                yield pa.RecordBatch.from_arrays([lists, rest["label"], rest["place"]], names=["features", "label", "place"])
-
-    return (labelled.select("text", "label", F.xxhash64("text").alias("place"))
-            .mapInArrow(extract, "features array<int>, label int, place long"))
-
-
-def log_count_ratios(extracted: DataFrame) -> np.ndarray:
-    """Log of each feature's share among label 1 over its share among label 0, smoothed by one.
-
-    Tasks add up their own counts first, so ``FEATURES`` rows a task are shuffled at
-    most and as many reach the driver.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, FEATURES), np.int64)
-        for batch in batches:
-            features = batch["features"].flatten().to_numpy()
-            sizes = np.diff(batch["features"].offsets.to_numpy())
-            good = np.repeat(batch["label"].to_numpy() == 1, sizes)
-            counts[1] += np.bincount(features[good], minlength=FEATURES)
-            counts[0] += np.bincount(features[~good], minlength=FEATURES)
-        used = np.flatnonzero(counts.sum(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, counts[0, used], counts[1, used])],
-                                         names=["feature", "bad", "good"])
-
-    rows = (extracted.select("features", "label").mapInArrow(count, "feature long, bad long, good long")
-            .groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toArrow())
-    counts = np.ones((2, FEATURES))
-    for k, name in enumerate(("bad", "good")):
-        counts[k, rows["feature"].to_numpy()] += rows[name].to_numpy()
+def log_count_ratios(features: pa.ListArray, good: np.ndarray) -> np.ndarray:
+    """Log of each feature's share among good texts over its share among bad ones, smoothed by one."""
+    of_good = np.repeat(good, np.diff(features.offsets.to_numpy()))
+    features = features.flatten().to_numpy()
+    counts = np.stack([np.bincount(features[of_good == k], minlength=FEATURES) for k in (False, True)]) + 1.0
     shares = counts / counts.sum(axis=1, keepdims=True)
     return np.log(shares[1] / shares[0])
 
@@ -170,22 +136,39 @@ def fit_probability(margins: np.ndarray, good: np.ndarray) -> tuple[float, float
     return float(slope), float(shift)
 
 
-def fit_quality(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> QualityModel:
-    """Fit the classifier to a table of ``text`` and ``label`` (1 good, 0 bad; others are ignored).
+def labelled_sample(documents: DataFrame, labels: DataFrame, label_col: str, fit_rows: int = FIT_ROWS) -> DataFrame:
+    """``text, label`` of at most ``fit_rows`` labelled documents, a stable random choice by their ids' hashes.
 
-    All rows count towards the naive Bayes ratios. The linear model is fitted to at
-    most ``fit_rows`` of them, those with the smallest text hashes; a fifth of these
-    sets the probability curve. Without examples of both labels every score is the
-    share of label 1, or 0.5 when there are no labels at all.
+    Both tables have ``doc_id``. The choice is small enough to go to the documents,
+    so no text is shuffled.
     """
-    labelled = labelled.filter(F.col("label").isin(0, 1)).select("text", F.col("label").cast("int").alias("label"))
-    extracted = stored(extract_features(labelled), "quality-features")
-    ratios = log_count_ratios(extracted)
-    fitted = extracted.orderBy("place", "label", "features").limit(fit_rows).toArrow()
+    chosen = (labels.filter(F.col(label_col).isin(0, 1)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
+              .select("doc_id", F.col(label_col).cast("int").alias("label")))
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+
+
+def fit_quality(labelled: DataFrame) -> QualityModel:
+    """Fit the classifier to a bounded table of ``text`` and ``label`` (1 good, 0 bad).
+
+    A fifth of the rows sets the probability curve and the others fit the linear
+    model. Without examples of both labels every score is the share of label 1, or
+    0.5 when there are no labels at all.
+    """
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in blocks(batch["text"]):
+                features, first = text_features(data, offsets)
+                lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(features.astype(np.int32)))
+                rest = batch.slice(row, len(lists))
+                yield pa.RecordBatch.from_arrays([lists, rest["label"], rest["place"]], names=["features", "label", "place"])
+
+    fitted = (labelled.select("text", "label", F.xxhash64("text").alias("place"))
+              .mapInArrow(extract, "features array<int>, label int, place long").toArrow().sort_by("place"))
     good = fitted["label"].to_numpy() == 1
     if good.all() or not good.any():
         share = float(good.mean()) if len(good) else 0.5
-        return QualityModel(np.zeros(FEATURES), ratios, 0.0, 0.0, float(np.log((share + 1e-6) / (1 - share + 1e-6))))
+        return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), 0.0, 0.0, float(np.log((share + 1e-6) / (1 - share + 1e-6))))
+    ratios = log_count_ratios(fitted["features"].combine_chunks(), good)
     vectors = []
     for features in fitted["features"]:
         features = features.values.to_numpy()

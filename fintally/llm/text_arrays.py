@@ -19,6 +19,7 @@ BLOCK_BYTES = 2 << 20
 
 #: Upper-case ASCII letters folded to lower case; every other byte unchanged.
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+SAME_BYTE = np.arange(256, dtype=np.uint8)
 #: Bytes of words separated by white space: all but the space and \x09-\x0D.
 NOT_SPACE = np.array([b != 0x20 and not 0x09 <= b <= 0x0D for b in range(256)])
 #: Bytes of words of letters and digits: 0-9, a-z and all bytes of non-ASCII characters.
