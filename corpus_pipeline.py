@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fintally.llm import corpus_queries, decontamination, exact_dedup, packing, quality
+from fintally.llm import corpus_queries, decontamination, exact_dedup, near_dedup, packing, quality
 from fintally.llm.storage import stored
 from fintally.sources.tables import read_table
 
@@ -32,6 +32,11 @@ def keep_distinct(spark: SparkSession, documents: DataFrame, folder: str) -> Dat
     return exact_dedup.drop_exact_duplicates(documents)
 
 
+def keep_unlike(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near-duplicates."""
+    return without(documents, near_dedup.near_duplicates(documents).filter(~F.col("kept")))
+
+
 def keep_uncontaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents of which less than a twentieth repeats benchmark items."""
     found = decontamination.find_benchmark_passages(documents, read_table(spark, folder, "benchmark"))
@@ -46,6 +51,7 @@ def pack(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
 STAGES = [
     ("quality", keep_good),
     ("exact duplicates", keep_distinct),
+    ("near duplicates", keep_unlike),
     ("benchmark passages", keep_uncontaminated),
     ("packing", pack),
 ]

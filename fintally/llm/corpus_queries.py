@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fintally.llm import decontamination, exact_dedup, packing, quality, sharding
+from fintally.llm import decontamination, exact_dedup, main_text, near_dedup, packing, quality, sharding, token_counts
 from fintally.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -70,7 +70,23 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         decontamination.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_dedup.near_duplicates(read_table(spark, folder, "documents"))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 4,096 tokens."""
     packed = packing.pack_documents(read_table(spark, folder, "documents"), default_tokenizer())
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return main_text.main_texts(pages).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def piece_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and greedy word pieces of every document."""
+    return token_counts.count_tokens(read_table(spark, folder, "documents"), default_tokenizer())
