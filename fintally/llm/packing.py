@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 from struct import pack
 from typing import NamedTuple
 from unicodedata import is_normalized
@@ -32,7 +33,7 @@ END_TOKEN = 2
 SIZE_STEP = 16
 #: Counts of a size in a task (12 bytes each) that may be broadcast; with more, pieces are shuffled to them.
 BROADCAST_COUNTS = 4_000_000
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 900_000
 
 
 class TokenCache(dict):
@@ -113,7 +114,10 @@ class TokenCache(dict):
         return ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)], ends[words.first]
 
 
-_caches: dict[str, TokenCache] = {}
+@cache
+def token_cache(path: str) -> TokenCache:
+    """The worker's one cache for a tokenizer file."""
+    return TokenCache(path)
 
 
 def cut_documents(documents: DataFrame, tokenizer_path: str, id_col: str, text_col: str,
@@ -124,13 +128,13 @@ def cut_documents(documents: DataFrame, tokenizer_path: str, id_col: str, text_c
     counts the pieces of a size within the task ``part`` that made them.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = _caches.get(tokenizer_path) or _caches.setdefault(tokenizer_path, TokenCache(tokenizer_path))
+        words = token_cache(tokenizer_path)
         part, seen = TaskContext.get().partitionId(), np.zeros(sequence_tokens // SIZE_STEP + 2, np.int64)
         end = np.array([end_token], "<u4").tobytes()
         for batch in batches:
             for row, data, offsets in blocks(batch["text"], 4 << 20):
                 owners, starts, lengths, totals, ids = [], [], [], [], []
-                encoded, first = cache.encode(data, offsets)
+                encoded, first = words.encode(data, offsets)
                 encoded, first = encoded.tobytes(), (4 * first).tolist()
                 for k in range(len(offsets) - 1):
                     tokens = encoded[first[k]:first[k + 1]] + end

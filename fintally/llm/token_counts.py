@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -102,7 +103,10 @@ def read_vocabulary(path: str) -> list[bytes]:
     return pieces
 
 
-_counters: dict[str, LongestMatchCounter] = {}
+@cache
+def longest_match_counter(path: str) -> LongestMatchCounter:
+    """The worker's one counter for a vocabulary file."""
+    return LongestMatchCounter(read_vocabulary(path))
 
 
 def count_tokens(documents: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -114,9 +118,7 @@ def count_tokens(documents: DataFrame, vocabulary_path: str, id_col: str = "doc_
     readable on every executor and have a piece for the end of a word.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if vocabulary_path not in _counters:
-            _counters[vocabulary_path] = LongestMatchCounter(read_vocabulary(vocabulary_path))
-        counter = _counters[vocabulary_path]
+        counter = longest_match_counter(vocabulary_path)
         for batch in batches:
             for row, data, offsets in blocks(batch["text"], 8 << 20):
                 hashes, first, spans = _words(data, offsets)
