@@ -16,8 +16,8 @@ from fintally.sources.tables import read_table
 
 
 def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``documents`` without the rows whose id is in ``dropped.doc_id``."""
-    ids = dropped.select(F.col("doc_id").alias("_dropped_id"))
+    """``documents`` without the rows whose id is in ``dropped.doc_id``, a list that grows with them."""
+    ids = dropped.select(F.col("doc_id").alias("_dropped_id")).hint("merge")
     return documents.join(ids, F.col("doc_id").eqNullSafe(F.col("_dropped_id")), "left_anti")
 
 
@@ -29,7 +29,7 @@ def keep_good(spark: SparkSession, documents: DataFrame, folder: str) -> DataFra
 
 def keep_distinct(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return exact_dedup.drop_exact_duplicates(documents)
+    return without(documents, exact_dedup.exact_duplicates(documents).filter(~F.col("kept")))
 
 
 def keep_unlike(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -43,13 +43,6 @@ def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
-def drop_exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns."""
-    dropped = (exact_duplicates(documents, id_col, text_col).filter(~F.col("kept"))
-               .select(F.col("doc_id").alias("_dropped_id")))
-    return documents.join(dropped, F.col(id_col).eqNullSafe(F.col("_dropped_id")), "left_anti")
-
-
 #: The same result for a ``documents`` table, for DuckDB.
 EXACT_DUPLICATES_SQL = r"""
 WITH digests AS (

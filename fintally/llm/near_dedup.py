@@ -119,20 +119,23 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             table = pa.concat_tables([kept, table])
         rows = np.frombuffer(b"".join(table["turned"].to_pylist()), np.uint16).reshape(-1, VALUES)
         region = table["forest_order"].to_numpy().astype(np.int64) << 32 | table["value"].to_numpy()
-        pairs = []
+        edges = np.concatenate([[0], np.flatnonzero(np.diff(region)) + 1, [len(region)]])
+        centre = np.repeat(edges[:-1], np.diff(edges))
+        for k in np.flatnonzero(np.diff(edges) > NEIGHBOURS).tolist():
+            centre[edges[k]:edges[k + 1]] = edges[k] + _typical(rows[edges[k]:edges[k + 1]])
+        pairs = [(centre, np.arange(len(rows)))]
         for step in range(1, min(NEIGHBOURS, len(rows) - 1) + 1):
             a = np.flatnonzero(region[step:] == region[:-step])
             a = a[a + step >= carried]
             pairs.append((a, a + step))
-        edges = np.concatenate([[0], np.flatnonzero(np.diff(region)) + 1, [len(region)]])
-        for k in np.flatnonzero(np.diff(edges) > NEIGHBOURS).tolist():
-            members = np.arange(edges[k], edges[k + 1])
-            pairs.append((np.full(len(members), members[_typical(rows[members])]), members))
-        a, b = (np.concatenate(x) for x in zip(*pairs, strict=True)) if pairs else (np.zeros(0, np.int64),) * 2
-        likely = np.concatenate([(rows[a[k:k + 50_000]] == rows[b[k:k + 50_000]]).mean(axis=1) >= LEAST_EQUAL
-                                 for k in range(0, len(a), 50_000)] or [np.zeros(0, bool)]) & (a != b)
+        central = np.arange(sum(len(a) for a, _ in pairs)) < len(rows)
+        a, b = (np.concatenate(x) for x in zip(*pairs, strict=True))
+        likely = np.flatnonzero(a != b)
+        likely = likely[np.concatenate([(rows[a[k]] == rows[b[k]]).mean(axis=1) >= LEAST_EQUAL
+                                        for k in np.split(likely, range(50_000, len(likely), 50_000))])]
         ids = table["doc_id"].combine_chunks()
-        yield pa.RecordBatch.from_arrays([ids.take(pa.array(a[likely])), ids.take(pa.array(b[likely]))], names=["a", "b"])
+        yield pa.RecordBatch.from_arrays([ids.take(pa.array(a[likely])), ids.take(pa.array(b[likely])),
+                                          pa.array(central[likely])], names=["a", "b", "central"])
         kept = table.slice(max(0, len(rows) - NEIGHBOURS))
 
 
@@ -169,15 +172,29 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     forest = nodes.select("doc_id", "signature").mapInArrow(
         _orders, f"forest_order int, value long, turned binary, doc_id {id_type}")
     ordered = forest.repartitionByRange("forest_order", "value", "turned").sortWithinPartitions("forest_order", "value", "turned")
-    pairs = ordered.mapInArrow(_neighbours, f"a {id_type}, b {id_type}")
-    pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    pairs = ordered.mapInArrow(_neighbours, f"a {id_type}, b {id_type}, central boolean")
+    pairs = stored(pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                   .agg(F.max("central").alias("central")), "pairs")
+    # The list of candidates grows with the corpus, so it isn't broadcast.
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().hint("merge")
     texts = stored(documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(wanted, "id", "left_semi")
                    .dropDuplicates(["id"]), "candidates")
-    links = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-             .mapInArrow(_confirm, f"a {id_type}, b {id_type}"))
-    components = connected_components(links).withColumnRenamed("node", "first_id")
+
+    def confirmed(some: DataFrame) -> DataFrame:
+        return stored(some.select("a", "b").join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+                      .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+                      .mapInArrow(_confirm, f"a {id_type}, b {id_type}"), "links")
+
+    # Typical documents first: they join most of a group, and pairs joined by then need no look.
+    links = confirmed(pairs.filter("central"))
+    joined = connected_components(links)
+    apart = (pairs.filter("NOT central").join(joined.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a", "left")
+             .join(joined.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b", "left")
+             .filter(~F.coalesce(F.col("of_a") == F.col("of_b"), F.lit(False))))
+    more = confirmed(apart)
+    if not more.isEmpty():
+        joined = connected_components(more.unionByName(joined.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    components = joined.withColumnRenamed("node", "first_id")
     named = (nodes.select(*same, F.col("doc_id").alias("first_id")).join(components, "first_id", "left")
              .select(*same, F.coalesce("component", "first_id").alias("component")))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
