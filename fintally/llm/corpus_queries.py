@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fintally.llm import decontamination, exact_dedup, main_text, near_dedup, packing, quality, sharding, token_counts
+from fintally.llm import decontamination, exact_dedup, main_text, near_dedup, packing, quality, sharding, suffix_tree_lm, token_counts
 from fintally.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -90,3 +90,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def piece_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and greedy word pieces of every document."""
     return token_counts.count_tokens(read_table(spark, folder, "documents"), default_tokenizer())
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document, by a model that learns from six sevenths of them."""
+    scored = suffix_tree_lm.score_texts(read_table(spark, folder, "documents"), id_remainder(7) != 2)
+    return scored.select("doc_id", (id_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+                         "score", "spelled_score")
