@@ -8,6 +8,7 @@ folder unless a path is given, and later scoring queries load it.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import time
 import uuid
@@ -24,38 +25,46 @@ from fintally.session import checkpoint_root, ensure_checkpoint_dir, reliable_ch
 
 
 # Bumped whenever the model's stages change, so older saved models are not reused.
-MODEL_FORMAT = "4"
+MODEL_FORMAT = "5"
+FINISHED = "finished"
 
 
-def data_fingerprint(spark: SparkSession, folder: str) -> str:
-    """Identifies the statement tables in ``folder``: their files and row counts.
-
-    Parquet row counts come from file footers, so this reads no data pages.
-    """
-    lines = read_table(spark, folder, STATEMENT_LINES)
-    uploads = read_table(spark, folder, STATEMENT_UPLOADS)
-    parts = [MODEL_FORMAT, *sorted(lines.inputFiles()), *sorted(uploads.inputFiles()),
-             str(lines.count()), str(uploads.count())]
+def data_fingerprint(spark: SparkSession, folder: str, **params) -> str:
+    """Identifies a fit: the statement tables' files with their sizes and times, and the model's settings."""
+    parts = [MODEL_FORMAT, json.dumps(params, sort_keys=True)]
+    for name in (STATEMENT_LINES, STATEMENT_UPLOADS):
+        files = read_table(spark, folder, name).select(
+            "_metadata.file_path", "_metadata.file_size", F.col("_metadata.file_modification_time").cast("double"))
+        parts += sorted(str(tuple(r)) for r in files.distinct().collect())
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
-def _models_root(spark: SparkSession, folder: str) -> str:
-    return os.path.join(checkpoint_root(spark), "fintally", "category-models", data_fingerprint(spark, folder))
+def _models_root(spark: SparkSession, folder: str, **params) -> str:
+    return os.path.join(checkpoint_root(spark), "fintally", "category-models", data_fingerprint(spark, folder, **params))
+
 
+def new_model_path(spark: SparkSession, folder: str, **params) -> str:
+    """A fresh folder for a model trained on ``folder`` with ``params``; names sort by time."""
+    return os.path.join(_models_root(spark, folder, **params), f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
 
-def new_model_path(spark: SparkSession, folder: str) -> str:
-    """A fresh folder for a model trained on the tables in ``folder``; names sort by time."""
-    return os.path.join(_models_root(spark, folder), f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
 
+def save_model(model: PipelineModel, path: str) -> None:
+    """Save to a new folder, and mark it as finished when everything is written."""
+    model.write().save(path)
+    spark = SparkSession.getActiveSession()
+    spark.createDataFrame([("finished",)], "state string").coalesce(1).write.text(os.path.join(path, FINISHED))
 
-def saved_model_paths(spark: SparkSession, folder: str) -> list[str]:
-    """Models saved earlier for exactly these tables, oldest first (a listing, no data read)."""
-    pattern = os.path.join(_models_root(spark, folder), "*", "metadata")
+
+def saved_model_paths(spark: SparkSession, folder: str, **params) -> list[str]:
+    """Finished models of exactly these tables and settings, oldest first (a listing, no data read)."""
+    pattern = os.path.join(_models_root(spark, folder, **params), "*", FINISHED)
     try:
         files = spark.read.text(pattern).select(F.col("_metadata.file_path").alias("f")).distinct().collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
-    return sorted({r.f.rsplit("/metadata/", 1)[0] for r in files})
+    return sorted({r.f.rsplit(f"/{FINISHED}/", 1)[0] for r in files})
 
 
 FRAME_COLUMNS = ("line_id", "account_id", "txn_ts", "description", "description_clean", "amount", "amount_abs",
@@ -118,7 +127,7 @@ def train_model(spark: SparkSession, folder: str, model_path: str | None = None,
     rows = _split_frame(spark, folder).persist()
     try:
         model = categorizer.fit_categorizer(rows.filter(F.col("split") == "train"), **params)
-        model.write().save(model_path or new_model_path(spark, folder))
+        save_model(model, model_path or new_model_path(spark, folder, **params))
         test = categorizer.predict(model, rows.filter(F.col("split") == "test").select(
             "line_id", "label", *categorizer.INPUT_COLUMNS))
         report = categorizer.classification_report(
@@ -137,12 +146,8 @@ def load_or_train(spark: SparkSession, folder: str, model_path: str | None = Non
     """The model at ``model_path``, else the newest one saved for these exact tables, else a new fit."""
     if model_path is not None:
         return PipelineModel.load(model_path)
-    for path in reversed(saved_model_paths(spark, folder)):
-        try:
-            return PipelineModel.load(path)
-        except Exception:
-            continue  # an unfinished save; try an older one
-    return train_model(spark, folder)[0]
+    saved = saved_model_paths(spark, folder)
+    return PipelineModel.load(saved[-1]) if saved else train_model(spark, folder)[0]
 
 
 def fit_forest(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,8 +168,9 @@ def scored_lines(spark: SparkSession, folder: str, model: PipelineModel | None =
     return categorizer.predict(model, training_frame(spark, folder))
 
 
-def predict_categories(spark: SparkSession, folder: str) -> DataFrame:
-    return scored_lines(spark, folder).select(
+def predict_categories(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Every line's predicted category, by the model at ``model_path`` or else one trained on these tables."""
+    return scored_lines(spark, folder, load_or_train(spark, folder, model_path)).select(
         "line_id", "account_id", "txn_ts", "description", "amount", "predicted_category")
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fintally.operators import budget, categorizer, portfolio, spending, statements
-from fintally.plans.categorizer_reports import new_model_path
+from fintally.plans.categorizer_reports import new_model_path, save_model
 from fintally.session import reliable_checkpoint
 from fintally.sources.csv import write_csv
 from fintally.sources.tables import (
@@ -60,6 +60,8 @@ def statement_job(spark: SparkSession, folder: str, out: str, mode: str = BOTH,
     """
     if mode not in (TRAIN, PREDICT, BOTH):
         raise ValueError(f"mode must be one of {TRAIN}, {PREDICT}, {BOTH}")
+    if mode == PREDICT and model_path is None:
+        raise ValueError("predict mode needs the path of a saved model")
     lines = read_table(spark, folder, STATEMENT_LINES)
     roles = statements.resolve_roles(read_table(spark, folder, STATEMENT_UPLOADS))
     statements.warn_unreadable(roles)
@@ -69,9 +71,7 @@ def statement_job(spark: SparkSession, folder: str, out: str, mode: str = BOTH,
     normalized = statements.normalize(accepted)
     _write_table(normalized.select(*statements.NORMALIZED_COLUMNS), os.path.join(out, "normalized_lines"))
     frame = categorizer.with_training_labels(statements.with_keyword_category(normalized))
-    if mode == PREDICT and model_path is None:
-        raise ValueError("predict mode needs the path of a saved model")
-    path = model_path or new_model_path(spark, folder)
+    path = model_path or new_model_path(spark, folder, **(forest or {}))
     if mode in (TRAIN, BOTH):
         model, report = _train(frame, path, forest or {})
         _write_table(report, os.path.join(out, "model_report"))
@@ -96,7 +96,7 @@ def _train(frame: DataFrame, path: str, forest: dict) -> tuple[PipelineModel, Da
     rows = frame.join(split, "line_id", "left").persist()
     try:
         model = categorizer.fit_categorizer(rows.filter(F.col("split") == "train"), **forest)
-        model.write().save(path)
+        save_model(model, path)
         test = categorizer.predict(model, rows.filter(F.col("split") == "test"))
         report = reliable_checkpoint(categorizer.classification_report(
             test.select(F.col("label").alias("truth"), F.col("predicted_category").alias("prediction"))))
