@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fintally.llm import decontamination, exact_dedup, main_text, near_dedup, packing, quality, sharding, suffix_tree_lm, token_counts
+from fintally.llm import decontamination, exact_dedup, main_text, near_dedup, packing, quality
+from fintally.llm import repeated_passages, sharding, suffix_tree_lm, token_counts
 from fintally.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -97,3 +98,10 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = suffix_tree_lm.score_texts(read_table(spark, folder, "documents"), id_remainder(7) != 2)
     return scored.select("doc_id", (id_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
                          "score", "spelled_score")
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier ones, and a digest of the rest."""
+    removed = repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"))
+    return removed.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                          F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
