@@ -192,6 +192,8 @@ def solve_patterns(sizes: np.ndarray, counts: np.ndarray, room: int, gap: float
     it is within ``gap`` of its lower bound. Uses are rounded down and what is left over
     is packed first-fit, largest first.
     """
+    if not len(sizes):
+        return np.zeros((0, 0), np.int64), np.zeros(0, np.int64)
     basis = np.diag(room // sizes).astype(float)
     inverse, uses = np.diag(1 / np.diag(basis)), counts / np.diag(basis)
     costs = np.ones(len(sizes))
