@@ -43,6 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="fintally-checkpoints-")
         spark.conf.set(_CHECKPOINT_KEY, root)
     return root
