@@ -48,6 +48,20 @@ def spend_by_merchant(df: DataFrame, by: Sequence[str] = BY_ACCOUNT) -> DataFram
     return spend_by(df, ["merchant"], by)
 
 
+def merchant_variants(df: DataFrame, by: Sequence[str] = BY_ACCOUNT) -> DataFrame:
+    """Each merchant's canonical spelling within its account, and the lines of all its spellings.
+
+    Merchants that differ only in case are one; its most frequent spelling
+    stands for all, ties going to the first in code-point order.
+    """
+    counts = df.groupBy(*by, "merchant").agg(F.count(F.lit(1)).alias("lines"))
+    same = Window.partitionBy(*by, F.lower("merchant"))
+    return counts.select(
+        *by, "merchant",
+        F.first("merchant").over(same.orderBy(F.desc("lines"), F.asc("merchant"))).alias("canonical_merchant"),
+        "lines", F.sum("lines").over(same).alias("canonical_lines"))
+
+
 def cash_flow_totals(df: DataFrame, by: Sequence[str] = BY_ACCOUNT) -> DataFrame:
     """Spending (absolute sum of negative lines) and income (sum of positive lines)."""
     return df.groupBy(*by).agg(

@@ -75,6 +75,11 @@ def extract_merchants(spark: SparkSession, folder: str) -> DataFrame:
     return statements.with_merchant(normalized_lines(spark, folder)).select("line_id", "merchant")
 
 
+def merchant_normalization(spark: SparkSession, folder: str) -> DataFrame:
+    """One canonical merchant per account for all spellings that differ in case."""
+    return spending.merchant_variants(statements.with_merchant(normalized_lines(spark, folder)))
+
+
 def keyword_labels(spark: SparkSession, folder: str) -> DataFrame:
     return labelled_lines(spark, folder).select("line_id", "keyword_category")
 
