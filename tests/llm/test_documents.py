@@ -148,7 +148,9 @@ def test_near_duplicates(documents, texts, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
-def test_repeated_passages(documents, texts, nothing):
+@pytest.mark.parametrize("common_pieces", [repeated_passages.COMMON_PIECES, 1])
+def test_repeated_passages(documents, texts, nothing, monkeypatch, common_pieces):
+    monkeypatch.setattr(repeated_passages, "COMMON_PIECES", common_pieces)
     seen, want = set(), {}
     for i, t in enumerate(texts):
         t = (t or "").encode()
