@@ -251,6 +251,30 @@ def account_month_plan(marked: DataFrame, targets: DataFrame) -> DataFrame:
     return allocate(current_spend(marked, keys), targets, keys)
 
 
+def budget_vs_actual(marked: DataFrame, plan: DataFrame) -> DataFrame:
+    """Each month's recommended spending per category beside what was spent the month after.
+
+    Categories are compared trimmed and lower-cased. The next month's spending is 0 when its sheets
+    lack the category and null when the account has no sheet for that month.
+    """
+    category = clean_text(F.col("category")).alias("category")
+    advised = plan.groupBy("account_id", "sheet_month", category).agg(
+        F.sum("current_spend").alias("current_spend"), F.sum("recommended_spend").alias("recommended_spend"))
+    # The advice for a month is compared with the sheets of the next one.
+    advised_month = F.add_months(F.trunc("sheet_month", "month"), -1).alias("_month")
+    spent = marked.groupBy(F.col("account_id").alias("_account"), advised_month, category.alias("_category")).agg(
+        F.coalesce(F.sum(F.when(F.col("is_expense"), F.abs("amount"))), F.lit(0)).cast(TOTAL_TYPE).alias("_spent"))
+    months = spent.select(F.col("_account").alias("_known"), F.col("_month").alias("_known_month")).distinct()
+    month = F.trunc("sheet_month", "month")
+    rows = (advised.join(months, (F.col("account_id") == F.col("_known")) & (month == F.col("_known_month")), "left")
+            .join(spent, (F.col("account_id") == F.col("_account")) & (month == F.col("_month"))
+                  & F.col("category").eqNullSafe(F.col("_category")), "left"))
+    actual = F.when(F.col("_known").isNotNull(), F.coalesce("_spent", F.lit(0))).cast(TOTAL_TYPE)
+    return rows.select("account_id", "sheet_month", "category", "current_spend", "recommended_spend",
+                       actual.alias("next_month_spend"),
+                       F.round(actual.cast("double") - F.col("recommended_spend"), 4).alias("gap"))
+
+
 def budget_advice(plan: DataFrame) -> DataFrame:
     """One advice line per plan row: reduce, increase or keep spending."""
     action = (F.when(F.col("delta") < 0, F.lit("Reduce"))

@@ -62,6 +62,31 @@ def merchant_variants(df: DataFrame, by: Sequence[str] = BY_ACCOUNT) -> DataFram
         "lines", F.sum("lines").over(same).alias("canonical_lines"))
 
 
+def recurring_payments(df: DataFrame, by: Sequence[str] = BY_ACCOUNT, least_months: int = 3) -> DataFrame:
+    """Merchants paid in ``least_months`` or more consecutive months, such as subscriptions.
+
+    One row per unbroken run of months, with the median payment. Spellings of a merchant that differ
+    in case count together. Equal amounts of a month are counted before the
+    shuffle, so a very busy account sends few rows.
+    """
+    month = F.col("month_start")
+    amounts = df.filter(F.col("merchant") != "").groupBy(
+        *by, "merchant", F.lower("merchant").alias("_key"), month_start(F.col("txn_ts")).alias("month_start"),
+        (F.col("amount") < 0).alias("_paid"), "amount_abs").agg(F.count(F.lit(1)).alias("_n"))
+    same = Window.partitionBy(*by, "_key")
+    spelled = amounts.repartition(*by, "_key").withColumn(
+        "_lines", F.sum("_n").over(Window.partitionBy(*by, "_key", "merchant")))
+    # Months of one run have the same distance between their number and their rank.
+    runs = (spelled.withColumn("merchant", F.first("merchant").over(same.orderBy(F.desc("_lines"), F.asc("merchant"))))
+            .filter("_paid")
+            .withColumn("_run", F.year(month) * 12 + F.month(month) - F.dense_rank().over(same.orderBy("month_start"))))
+    return runs.groupBy(*by, "_key", "merchant", "_run").agg(
+        F.min("month_start").alias("first_month"), F.max("month_start").alias("last_month"),
+        F.count_distinct("month_start").cast("int").alias("months"), F.sum("_n").alias("payments"),
+        F.percentile("amount_abs", 0.5, F.col("_n")).cast("double").alias("typical_amount")
+    ).filter(F.col("months") >= least_months).drop("_key", "_run")
+
+
 def cash_flow_totals(df: DataFrame, by: Sequence[str] = BY_ACCOUNT) -> DataFrame:
     """Spending (absolute sum of negative lines) and income (sum of positive lines)."""
     return df.groupBy(*by).agg(

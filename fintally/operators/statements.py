@@ -1,7 +1,7 @@
 """Bank statement loading: column roles, current lines, parsing and data quality.
 
 Statement files arrive as an upload row (with the file's header line) and one
-row per delivered data row (cells ``field_1`` .. ``field_5`` as raw text).
+row per delivered data row (cells ``field_1``, ``field_2`` and so on as raw text).
 Rows may arrive twice, late, or again as corrections, so every job starts from
 the *current* lines: the latest delivery per ``line_id`` of an upload whose
 header could be read.
@@ -22,8 +22,6 @@ from fintally.operators.windows import latest_per_key
 
 log = logging.getLogger(__name__)
 
-FIELD_COLUMNS = ("field_1", "field_2", "field_3", "field_4", "field_5")
-
 # Header aliases that give a column its role. A column named exactly like the
 # role wins; otherwise the leftmost column with an alias.
 DATE_ALIASES = ("date", "date/time", "txn_date", "transaction_date", "timestamp", "time")
@@ -53,7 +51,7 @@ def header_names(header_line: Column) -> Column:
 
 
 def _leftmost(names: Column, predicate) -> Column:
-    positions = F.sequence(F.lit(1), F.size(names))
+    positions = F.when(F.size(names) > 0, F.sequence(F.lit(1), F.size(names)))
     return F.array_min(F.filter(positions, lambda i: predicate(F.element_at(names, i), i)))
 
 
@@ -72,10 +70,13 @@ def resolve_roles(uploads: DataFrame) -> DataFrame:
     header names and a status: ``rejected`` without a date or amount column,
     ``no_description`` without a description column, else ``ok``.
     """
-    names = header_names(F.col("header_line"))
-    staged = uploads.select(
-        "upload_id", "account_id", names.alias("header_names"),
-    ).select(
+    return with_roles(uploads.select(
+        "upload_id", "account_id", header_names(F.col("header_line")).alias("header_names")))
+
+
+def with_roles(files: DataFrame) -> DataFrame:
+    """``files``, which has ``header_names``, with the position of each role and the status."""
+    staged = files.select(
         "*",
         _role(F.col("header_names"), "date", DATE_ALIASES).alias("date_field"),
         _role(F.col("header_names"), "description", DESCRIPTION_ALIASES).alias("description_field"),
@@ -126,12 +127,19 @@ def apply_role_overrides(roles: DataFrame, overrides: DataFrame) -> DataFrame:
 # Current lines of accepted uploads
 # --------------------------------------------------------------------------
 
-def cell_at(position: Column) -> Column:
-    """The raw cell of ``field_<position>``; null when the position is null or past field_5."""
-    expr = F.when(position == 1, F.col("field_1"))
-    for i, name in enumerate(FIELD_COLUMNS[1:], start=2):
-        expr = expr.when(position == i, F.col(name))
-    return expr
+def field_cells(lines: DataFrame) -> Column:
+    """The cells of a line in file order, from however many ``field_<n>`` columns the table has."""
+    width = max((int(c[6:]) for c in lines.columns if c.startswith("field_") and c[6:].isdigit()), default=0)
+    return F.array(*[F.col(f"field_{i}") if f"field_{i}" in lines.columns else F.lit(None).cast("string")
+                     for i in range(1, width + 1)]).cast("array<string>")
+
+
+def role_cells(cells: Column) -> list[Column]:
+    """The raw text of each role, from a line's cells and its file's role positions; null where there is none."""
+    texts = [F.try_element_at(cells, F.col(f"{name}_field")).alias(f"{name}_text")
+             for name in ("date", "amount", "description", *[name for name, _ in EXTRA_COLUMNS])]
+    return [*texts, F.col("amount_field").isNotNull().alias("has_amount_field"),
+            F.col("category_field").isNotNull().alias("has_category_field")]
 
 
 def current_lines(lines: DataFrame) -> DataFrame:
@@ -154,13 +162,7 @@ def accepted_lines(lines: DataFrame, roles: DataFrame) -> DataFrame:
     joined = lines.join(accepted, "upload_id")
     cells = joined.select(
         "line_id", "upload_id", "account_id", "line_no", "received_at",
-        cell_at(F.col("date_field")).alias("date_text"),
-        cell_at(F.col("amount_field")).alias("amount_text"),
-        cell_at(F.col("description_field")).alias("description_text"),
-        *[cell_at(F.col(f"{name}_field")).alias(f"{name}_text") for name, _ in EXTRA_COLUMNS],
-        F.col("amount_field").isNotNull().alias("has_amount_field"),
-        F.col("category_field").isNotNull().alias("has_category_field"),
-    )
+        *role_cells(field_cells(lines)))
     parsed = cells.select("*", parse_timestamp(F.col("date_text")).alias("txn_ts"),
                           parse_amount(F.col("amount_text")).alias("amount"))
     in_file = Window.partitionBy("upload_id").orderBy(F.col("line_id"), F.col("received_at").desc())
@@ -340,7 +342,11 @@ def normalize_with_mapping(lines: DataFrame, uploads: DataFrame, mapping: DataFr
         "line_id", "upload_id", "account_id", "txn_ts", "amount", "description")
 
 
-def warn_unreadable(roles: DataFrame, limit: int = 20) -> None:
-    """Log a bounded sample of rejected uploads and uploads without descriptions."""
-    for row in report_unreadable_uploads(roles).limit(limit).collect():
-        log.warning("upload %s %s; header names found: %s", row.upload_id, row.status, row.header_names_found)
+def warn_unreadable(roles: DataFrame, examples: int = 20) -> None:
+    """Log how many uploads are rejected or lack descriptions, with some examples."""
+    unreadable = report_unreadable_uploads(roles)
+    counts = {r.status: r["count"] for r in unreadable.groupBy("status").count().collect()}
+    if counts:
+        log.warning("uploads that cannot be loaded in full: %s; report_unreadable_uploads lists them all", counts)
+    for row in unreadable.limit(examples).collect():
+        log.warning("for example, upload %s %s; header names found: %s", row.upload_id, row.status, row.header_names_found)

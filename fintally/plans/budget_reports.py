@@ -74,6 +74,12 @@ def account_month_budget_plan(spark: SparkSession, folder: str) -> DataFrame:
     return budget.account_month_plan(marked, budget.budget_targets(_accounts(spark, folder)))
 
 
+def budget_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether accounts follow the advice: recommended spending and the next month's actual spending."""
+    marked = budget.detect_expenses(_cleaned(spark, folder))
+    return budget.budget_vs_actual(marked, account_month_budget_plan(spark, folder))
+
+
 def budget_planner_report(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = _cleaned(spark, folder)
     accounts = _accounts(spark, folder)

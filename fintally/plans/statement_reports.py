@@ -80,6 +80,11 @@ def merchant_normalization(spark: SparkSession, folder: str) -> DataFrame:
     return spending.merchant_variants(statements.with_merchant(normalized_lines(spark, folder)))
 
 
+def recurring_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants that an account pays in three or more consecutive months."""
+    return spending.recurring_payments(statements.with_merchant(normalized_lines(spark, folder)))
+
+
 def keyword_labels(spark: SparkSession, folder: str) -> DataFrame:
     return labelled_lines(spark, folder).select("line_id", "keyword_category")
 

@@ -11,6 +11,7 @@ STATEMENT_UPLOADS = "statement_uploads"
 STATEMENT_LINES = "statement_lines"
 EXPENSE_ENTRIES = "expense_entries"
 HOLDINGS = "holdings"
+UPLOADED_FILES = "uploaded_files"
 
 
 def table_path(folder: str, name: str) -> str:
