@@ -1,8 +1,8 @@
 """Streaming upsert of portfolio valuations: the latest valuation of every lot.
 
 Valuations arrive roughly in ``valued_at`` order but may be late. Each
-micro-batch is merged into a durable table keyed by ``lot_id`` (partitioned
-by ranges of lot ids); an older valuation or an exact repeat changes nothing.
+micro-batch is appended to a durable table, of which readers take each lot's
+latest row; an older valuation or an exact repeat changes nothing.
 """
 
 from __future__ import annotations
@@ -10,29 +10,22 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fintally.operators.portfolio import LOT_COLUMNS
-from fintally.session import ensure_checkpoint_dir
 from fintally.sources.tables import HOLDINGS, table_stream_path
 from fintally.streaming.statement_stream import state_folder
-from fintally.streaming.upsert import PART, merge_latest, range_part, read_parts
+from fintally.streaming.upsert import append_batch, read_latest
 
-# Lots per state partition: about a million latest valuations (~100 MB).
-LOTS_PER_PART = 1 << 20
 
-
-def run_holdings_stream(spark: SparkSession, source: str, state: str, ids_per_part: int = LOTS_PER_PART,
+def run_holdings_stream(spark: SparkSession, source: str, state: str,
                         files_per_trigger: int | None = None) -> None:
-    """Merge every valuation available at ``source`` into the latest-lot table, then stop."""
-    ensure_checkpoint_dir(spark)
+    """Add every valuation available at ``source`` to the table of valuations, then stop."""
     reader = spark.readStream.schema(spark.read.parquet(source).schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.select(*LOT_COLUMNS).withColumn(PART, range_part(F.col("lot_id"), ids_per_part))
-        merge_latest(spark, os.path.join(state, "latest_lots"), keyed, ["lot_id"], "valued_at")
+        append_batch(batch.select(*LOT_COLUMNS), os.path.join(state, "valuations"))
 
     query = (reader.parquet(source).writeStream.foreachBatch(per_batch)
              .option("checkpointLocation", os.path.join(state, "checkpoint"))
@@ -41,12 +34,12 @@ def run_holdings_stream(spark: SparkSession, source: str, state: str, ids_per_pa
 
 
 def latest_lots_table(spark: SparkSession, state: str) -> DataFrame:
-    return read_parts(spark, os.path.join(state, "latest_lots")).select(*LOT_COLUMNS)
+    return read_latest(spark, os.path.join(state, "valuations"), "lot_id", "valued_at")
 
 
 def streaming_latest_holdings(spark: SparkSession, folder: str) -> DataFrame:
     """The latest valuation per lot after streaming every stored valuation."""
     source = table_stream_path(folder, HOLDINGS)
-    state = state_folder(spark, "streaming_latest_holdings", source, LOTS_PER_PART)
+    state = state_folder(spark, "streaming_latest_holdings", source)
     run_holdings_stream(spark, source, state)
     return latest_lots_table(spark, state)

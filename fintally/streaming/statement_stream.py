@@ -1,14 +1,10 @@
 """Structured Streaming jobs over arriving statement rows.
 
-Rows are read from a file source in arrival order. Each micro-batch is
-upserted into the durable current-lines table (latest ``received_at`` per
-``line_id``), partitioned by ranges of ``upload_id`` so that the rows of a
-file, which arrive together, touch few partitions. Derived tables (cleaned
-and labelled lines, quarantined lines, per-partition partial totals) are
-rebuilt for the touched partitions from the merged rows. Corrections
-therefore replace earlier versions, exact repeats change nothing, rows of
-any lateness are applied, and a batch replayed after a stop is harmless.
-Progress is kept in the stream's checkpoint folder.
+Rows are read from a file source in arrival order. Each micro-batch is parsed and labelled once and
+appended to the job's durable table; readers take the latest ``received_at`` of
+each ``line_id`` (see ``upsert``). Corrections therefore replace earlier versions, exact repeats
+change nothing, rows of any lateness are applied, and a batch replayed after a
+stop is harmless. Progress is kept in the stream's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -20,81 +16,51 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fintally.functions.text import clean_text, missing_as_null
 from fintally.operators import spending, statements
-from fintally.session import checkpoint_root, ensure_checkpoint_dir
+from fintally.session import checkpoint_root
 from fintally.sources.tables import STATEMENT_LINES, STATEMENT_UPLOADS, read_table, table_stream_path
-from fintally.streaming.upsert import PART, merge_latest, range_part, read_derived, read_parts, replace_derived
+from fintally.streaming.upsert import append_batch, read_latest
 
-# Uploads per state partition. A file averages about 130 rows, so 16,384
-# uploads are roughly 2 million rows (a few hundred MB) per partition: about
-# 10^5 partitions at 100 TB, and a handful for small tables.
-UPLOADS_PER_PART = 16384
-STATE_FORMAT = "2"
-
-LINE_COLUMNS = ("line_id", "upload_id", "account_id", "line_no", "field_1", "field_2", "field_3",
-                "field_4", "field_5", "received_at")
+STATE_FORMAT = "3"
 
+DELIVERIES = "deliveries"
 LABELLED = "labelled"
-QUARANTINE = "quarantine"
-MONTHLY = "monthly"
-BALANCE = "balance"
-
 
-def state_folder(spark: SparkSession, job: str, source: str, ids_per_part: int = UPLOADS_PER_PART) -> str:
-    """Durable folder of one streaming job over one source, under the checkpoint root.
 
-    The partition size is part of the key: a resumed job must keep the
-    partitioning its stored rows were written with.
-    """
-    key = hashlib.sha1(f"{STATE_FORMAT}:{ids_per_part}:{os.path.abspath(source)}".encode()).hexdigest()[:16]
+def state_folder(spark: SparkSession, job: str, source: str) -> str:
+    """Durable folder of one streaming job over one source, under the checkpoint root."""
+    place = source if "://" in source else os.path.abspath(source)
+    key = hashlib.sha1(f"{STATE_FORMAT}:{place}".encode()).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "fintally", "streams", f"{job}-{key}")
 
 
-def _derive(spark: SparkSession, state: str, merged: DataFrame, parts: list[int], roles: DataFrame,
-            outputs: Iterable[str], ids_per_part: int) -> None:
-    def keyed(df: DataFrame) -> DataFrame:
-        return df.withColumn(PART, range_part(F.col("upload_id"), ids_per_part))
-
-    accepted = statements.accepted_lines(merged.drop(PART), roles)
-    normalized = keyed(statements.normalize(accepted))
-    outputs = set(outputs)
-    if LABELLED in outputs:
-        labelled = statements.with_keyword_category(normalized).select(
-            "line_id", "account_id", "txn_ts", "amount", "merchant", "keyword_category", PART)
-        replace_derived(spark, os.path.join(state, LABELLED), labelled, parts, "line_id")
-    if QUARANTINE in outputs:
-        bad = keyed(statements.quarantine(accepted))
-        replace_derived(spark, os.path.join(state, QUARANTINE), bad, parts, "line_id")
-    if MONTHLY in outputs:
-        partial = spending.monthly_spend_trend(normalized, by=(PART, "account_id"))
-        replace_derived(spark, os.path.join(state, MONTHLY), partial, parts, "account_id")
-    if BALANCE in outputs:
-        signed = spending.signed_amount(F.col("direction"), F.col("amount"), F.col("amount_abs"))
-        partial = normalized.groupBy(PART, "account_id").agg(
-            F.sum(signed).alias("balance"), F.count(F.lit(1)).alias("lines"), F.max("txn_ts").alias("last_txn_ts"))
-        replace_derived(spark, os.path.join(state, BALANCE), partial, parts, "account_id")
+def label_deliveries(lines: DataFrame, roles: DataFrame) -> DataFrame:
+    """Parsed and labelled rows of a micro-batch; those that do not parse are kept, as they may replace others."""
+    description = F.coalesce(missing_as_null("description_text"), F.lit(""))
+    return statements.with_keyword_category(statements.accepted_lines(lines, roles).select(
+        "*", description.alias("description"), clean_text(description).alias("description_clean"),
+        F.abs("amount").alias("amount_abs"), missing_as_null("direction_text").alias("direction")))
 
 
 def run_statement_stream(spark: SparkSession, source: str, uploads: DataFrame, state: str,
-                         outputs: Iterable[str] = (), ids_per_part: int = UPLOADS_PER_PART,
-                         files_per_trigger: int | None = None) -> None:
+                         tables: Iterable[str] = (DELIVERIES, LABELLED), files_per_trigger: int | None = None) -> None:
     """Process every row available at ``source`` into the job's durable tables, then stop.
 
     Restarting with the same ``state`` folder resumes after the last
     committed micro-batch. ``files_per_trigger`` bounds the files per batch.
     """
-    ensure_checkpoint_dir(spark)
     roles = statements.resolve_roles(uploads)
     reader = spark.readStream.schema(spark.read.parquet(source).schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    outputs = tuple(outputs)
+    tables = tuple(tables)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.select(*LINE_COLUMNS).withColumn(PART, range_part(F.col("upload_id"), ids_per_part))
-        merged, parts = merge_latest(spark, os.path.join(state, "current_lines"), keyed, ["line_id"], "received_at")
-        if parts and outputs:
-            _derive(spark, state, merged, parts, roles, outputs, ids_per_part)
+        if DELIVERIES in tables:
+            append_batch(batch, os.path.join(state, DELIVERIES))
+        if LABELLED in tables:
+            append_batch(label_deliveries(batch, roles), os.path.join(state, LABELLED))
 
     query = (reader.parquet(source).writeStream.foreachBatch(per_batch)
              .option("checkpointLocation", os.path.join(state, "checkpoint"))
@@ -102,53 +68,59 @@ def run_statement_stream(spark: SparkSession, source: str, uploads: DataFrame, s
     query.awaitTermination()
 
 
-def _run(spark: SparkSession, folder: str, job: str, outputs: Iterable[str]) -> str:
+def _run(spark: SparkSession, folder: str, job: str, table: str) -> str:
     source = table_stream_path(folder, STATEMENT_LINES)
     state = state_folder(spark, job, source)
-    run_statement_stream(spark, source, read_table(spark, folder, STATEMENT_UPLOADS), state, outputs)
+    run_statement_stream(spark, source, read_table(spark, folder, STATEMENT_UPLOADS), state, (table,))
     return state
 
 
 def current_lines_table(spark: SparkSession, state: str) -> DataFrame:
-    return read_parts(spark, os.path.join(state, "current_lines")).select(*LINE_COLUMNS)
+    return read_latest(spark, os.path.join(state, DELIVERIES), "line_id", "received_at")
+
+
+def _latest_labelled(spark: SparkSession, state: str) -> DataFrame:
+    return read_latest(spark, os.path.join(state, LABELLED), "line_id", "received_at")
+
+
+def _parsed(spark: SparkSession, state: str) -> DataFrame:
+    return _latest_labelled(spark, state).filter("txn_ts IS NOT NULL AND amount IS NOT NULL")
 
 
 def labelled_table(spark: SparkSession, state: str) -> DataFrame:
-    return read_derived(spark, os.path.join(state, LABELLED), "line_id").drop(PART)
+    return _parsed(spark, state).select("line_id", "account_id", "txn_ts", "amount", "merchant", "keyword_category")
 
 
 def quarantine_table(spark: SparkSession, state: str) -> DataFrame:
-    return read_derived(spark, os.path.join(state, QUARANTINE), "line_id").drop(PART)
+    return statements.quarantine(_latest_labelled(spark, state))
 
 
 def monthly_totals(spark: SparkSession, state: str) -> DataFrame:
-    partial = read_derived(spark, os.path.join(state, MONTHLY), "account_id")
-    return partial.groupBy("account_id", "month_start").agg(
-        F.sum("total_abs").cast("decimal(28,4)").alias("total_abs"), F.sum("lines").cast("bigint").alias("lines"))
+    return spending.monthly_spend_trend(_parsed(spark, state))
 
 
 def account_balances(spark: SparkSession, state: str) -> DataFrame:
-    partial = read_derived(spark, os.path.join(state, BALANCE), "account_id")
-    return partial.groupBy("account_id").agg(
-        F.sum("balance").cast("decimal(28,4)").alias("balance"), F.sum("lines").cast("bigint").alias("lines"),
-        F.max("last_txn_ts").alias("last_txn_ts"))
+    signed = spending.signed_amount(F.col("direction"), F.col("amount"), F.col("amount_abs"))
+    return _parsed(spark, state).groupBy("account_id").agg(
+        F.sum(signed).cast("decimal(28,4)").alias("balance"), F.count(F.lit(1)).alias("lines"),
+        F.max("txn_ts").alias("last_txn_ts"))
 
 
 def upsert_statement_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Final merged table of statement deliveries: one row per line_id, latest version."""
-    return current_lines_table(spark, _run(spark, folder, "upsert_statement_lines", ()))
+    return current_lines_table(spark, _run(spark, folder, "upsert_statement_lines", DELIVERIES))
 
 
 def incremental_line_categorization(spark: SparkSession, folder: str) -> DataFrame:
     """Current cleaned and keyword-labelled transactions, maintained as rows arrive."""
-    return labelled_table(spark, _run(spark, folder, "incremental_line_categorization", (LABELLED, QUARANTINE)))
+    return labelled_table(spark, _run(spark, folder, "incremental_line_categorization", LABELLED))
 
 
 def streaming_monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Per-account monthly totals kept current as rows, late and corrected ones included, arrive."""
-    return monthly_totals(spark, _run(spark, folder, "streaming_monthly_spend", (MONTHLY,)))
+    return monthly_totals(spark, _run(spark, folder, "streaming_monthly_spend", LABELLED))
 
 
 def streaming_account_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Per-account balance, line count and last transaction time kept current as rows arrive."""
-    return account_balances(spark, _run(spark, folder, "streaming_account_balance", (BALANCE,)))
+    return account_balances(spark, _run(spark, folder, "streaming_account_balance", LABELLED))

@@ -1,91 +1,23 @@
-"""Latest-wins upserts of micro-batches into partitioned Parquet tables.
+"""Latest-wins tables kept up to date by appending micro-batches.
 
-A table is partitioned by ``_part``, a coarse range of a stable id (for
-statement lines the upload id, for lots the lot id), so that rows arriving
-together land in few partitions. Merging a batch reads only the partitions
-it touches, keeps the row with the greatest version per key, and replaces
-exactly those partitions (dynamic partition overwrite).
-
-The merge is commutative, associative and idempotent: replaying a batch
-after a failure, or merging deliveries in any order, gives the same table.
-Tables derived from the merged rows are rebuilt for the same partitions, so
-they are idempotent too.
+A table is a log of deliveries. Each micro-batch only appends its own rows, so its cost does
+not depend on the table's size, late rows rewrite nothing, and a job that stops at any point loses
+nothing: the batch is appended again, and rows that are there twice are exact copies. Readers
+take the greatest version of each key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from fintally.operators.windows import latest_per_key
-from fintally.session import reliable_checkpoint
-
-PART = "_part"
-
-
-def range_part(id_col: Column, ids_per_part: int) -> Column:
-    """Partition number of an id: ids are grouped in consecutive ranges of ``ids_per_part``."""
-    return F.floor(id_col / F.lit(ids_per_part)).cast("long")
-
-
-def read_parts(spark: SparkSession, path: str, parts: Sequence[int] | None = None) -> DataFrame | None:
-    """Rows of the stored table, optionally only some partitions; None when the table does not exist."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    df = df.withColumn(PART, F.col(PART).cast("long"))
-    return df if parts is None else df.filter(F.col(PART).isin(list(parts)))
-
-
-def touched_parts(batch: DataFrame) -> list[int]:
-    """Partition numbers present in a batch; at most the number of partitions, never rows."""
-    return sorted(r[0] for r in batch.select(PART).distinct().collect())
-
-
-def overwrite_parts(df: DataFrame, path: str) -> None:
-    """Replace the partitions present in ``df`` and leave all others unchanged."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PART).parquet(path))
-
-
-def merge_latest(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-                 version: str) -> tuple[DataFrame, list[int]]:
-    """Upsert ``batch`` (which has ``_part``) into the table at ``path``, latest ``version`` wins.
-
-    Returns the merged rows of the touched partitions, checkpointed so that
-    later writes do not read the table they replace, and those partitions.
-    """
-    parts = touched_parts(batch)
-    if not parts:
-        return batch, parts
-    stored = read_parts(spark, path, parts)
-    rows = batch if stored is None else stored.unionByName(batch.select(*stored.columns))
-    merged = reliable_checkpoint(latest_per_key(rows, list(keys), version))
-    overwrite_parts(merged, path)
-    return merged, parts
-
 
-def replace_derived(spark: SparkSession, path: str, derived: DataFrame, parts: Sequence[int],
-                    key: str) -> None:
-    """Rebuild the touched partitions of a table derived from merged rows.
 
-    Each touched partition also gets one marker row whose ``key`` is null,
-    so a partition whose derived rows all disappeared is still replaced.
-    Readers use ``read_derived``, which drops the markers.
-    """
-    if not parts:
-        return
-    markers = spark.createDataFrame([(int(p),) for p in parts], f"{PART} long").select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in derived.schema.fields if f.name != PART],
-        F.col(PART))
-    overwrite_parts(derived.select(*markers.columns).unionByName(markers), path)
+def append_batch(batch: DataFrame, path: str) -> None:
+    """Add the rows of one micro-batch to the table at ``path``."""
+    batch.write.mode("append").parquet(path)
 
 
-def read_derived(spark: SparkSession, path: str, key: str) -> DataFrame | None:
-    """A derived table without its partition markers."""
-    df = read_parts(spark, path)
-    return None if df is None else df.filter(F.col(key).isNotNull())
+def read_latest(spark: SparkSession, path: str, key: str, version: str) -> DataFrame:
+    """The row with the greatest ``version`` of every ``key``."""
+    return latest_per_key(spark.read.parquet(path), [key], version)

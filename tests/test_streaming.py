@@ -11,6 +11,7 @@ import pytest
 
 from fintally.operators import portfolio_sql, spending_sql, statements_sql
 from fintally.streaming import holdings_stream, statement_stream
+from fintally.streaming.upsert import append_batch
 from tests.support import assert_same_rows, duck
 
 
@@ -36,18 +37,16 @@ def test_statement_streams_resume_and_match_batch(spark, data_root, tmp_path, sc
     inbox.mkdir()
     uploads = spark.read.parquet(os.path.join(folder, "statement_uploads.parquet"))
     state = str(tmp_path / "state")
-    outputs = (statement_stream.LABELLED, statement_stream.QUARANTINE, statement_stream.MONTHLY,
-               statement_stream.BALANCE)
     for path in staged[:2]:
         shutil.copy(path, inbox)
-    statement_stream.run_statement_stream(spark, str(inbox), uploads, state, outputs, ids_per_part=8,
-                                          files_per_trigger=1)
+    statement_stream.run_statement_stream(spark, str(inbox), uploads, state, files_per_trigger=1)
     # Resume with the rest, plus the first file delivered again under a new name.
+    # The job had stopped in the middle of the next batch, after one of its two writes.
+    append_batch(spark.read.parquet(staged[2]), os.path.join(state, statement_stream.DELIVERIES))
     for path in staged[2:]:
         shutil.copy(path, inbox)
     shutil.copy(staged[0], inbox / "again.parquet")
-    statement_stream.run_statement_stream(spark, str(inbox), uploads, state, outputs, ids_per_part=8,
-                                          files_per_trigger=1)
+    statement_stream.run_statement_stream(spark, str(inbox), uploads, state, files_per_trigger=1)
     con = duck(folder)
     assert_same_rows(statement_stream.current_lines_table(spark, state), con, statements_sql.UPSERTED_LINES)
     assert_same_rows(statement_stream.labelled_table(spark, state), con, statements_sql.LABELLED_CURRENT_LINES)
@@ -65,5 +64,5 @@ def test_holdings_stream_out_of_order(spark, data_root, tmp_path):
     # Newest valuations first: older ones arriving later must change nothing.
     for path in reversed(staged):
         shutil.copy(path, inbox)
-        holdings_stream.run_holdings_stream(spark, str(inbox), state, ids_per_part=64)
+        holdings_stream.run_holdings_stream(spark, str(inbox), state)
     assert_same_rows(holdings_stream.latest_lots_table(spark, state), duck(folder), portfolio_sql.LATEST_HOLDINGS)
