@@ -259,7 +259,7 @@ def budget_vs_actual(marked: DataFrame, plan: DataFrame) -> DataFrame:
     """
     category = clean_text(F.col("category")).alias("category")
     advised = plan.groupBy("account_id", "sheet_month", category).agg(
-        F.sum("current_spend").alias("current_spend"), F.sum("recommended_spend").alias("recommended_spend"))
+        *[round_half_even(F.sum(c)).alias(c) for c in ("current_spend", "recommended_spend")])
     # The advice for a month is compared with the sheets of the next one.
     advised_month = F.add_months(F.trunc("sheet_month", "month"), -1).alias("_month")
     spent = marked.groupBy(F.col("account_id").alias("_account"), advised_month, category.alias("_category")).agg(

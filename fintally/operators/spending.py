@@ -62,6 +62,19 @@ def merchant_variants(df: DataFrame, by: Sequence[str] = BY_ACCOUNT) -> DataFram
         "lines", F.sum("lines").over(same).alias("canonical_lines"))
 
 
+def category_drift(scored: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Monthly share of lines whose predicted category is not their keyword label, per account segment.
+
+    Lines of accounts that are not in ``accounts`` form a null segment.
+    """
+    months = scored.groupBy("account_id", month_start(F.col("txn_ts")).alias("month_start")).agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count(F.when(~F.col("predicted_category").eqNullSafe(F.col("keyword_category")), 1)).alias("_differing"))
+    return (months.join(accounts.select("account_id", "segment"), "account_id", "left")
+            .groupBy("segment", "month_start").agg(F.sum("_lines").alias("lines"), F.sum("_differing").alias("differing"))
+            .withColumn("differing_share", F.col("differing") / F.col("lines")))
+
+
 def recurring_payments(df: DataFrame, by: Sequence[str] = BY_ACCOUNT, least_months: int = 3) -> DataFrame:
     """Merchants paid in ``least_months`` or more consecutive months, such as subscriptions.
 
@@ -83,7 +96,8 @@ def recurring_payments(df: DataFrame, by: Sequence[str] = BY_ACCOUNT, least_mont
     return runs.groupBy(*by, "_key", "merchant", "_run").agg(
         F.min("month_start").alias("first_month"), F.max("month_start").alias("last_month"),
         F.count_distinct("month_start").cast("int").alias("months"), F.sum("_n").alias("payments"),
-        F.percentile("amount_abs", 0.5, F.col("_n")).cast("double").alias("typical_amount")
+        # Amounts have four decimals; rounding removes what interpolating between two doubles adds.
+        F.round(F.percentile("amount_abs", 0.5, F.col("_n")).cast("double"), 6).alias("typical_amount")
     ).filter(F.col("months") >= least_months).drop("_key", "_run")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fintally.operators import categorizer, spending
 from fintally.plans.statement_reports import labelled_lines
-from fintally.sources.tables import STATEMENT_LINES, STATEMENT_UPLOADS, read_table
+from fintally.sources.tables import ACCOUNTS, STATEMENT_LINES, STATEMENT_UPLOADS, read_table
 from fintally.session import checkpoint_root, ensure_checkpoint_dir, reliable_checkpoint
 
 
@@ -184,6 +184,11 @@ def categorize_statements(spark: SparkSession, folder: str) -> DataFrame:
         "keyword_category", "predicted_category")
 
 
+def category_model_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Where and when the model and the keyword rules disagree, to tell when to train again."""
+    return spending.category_drift(scored_lines(spark, folder), read_table(spark, folder, ACCOUNTS))
+
+
 def keyword_label_report(spark: SparkSession, folder: str) -> DataFrame:
     """Agreement of keyword labels with users' own labels, per category."""
     frame = training_frame(spark, folder).filter(F.col("has_category_field") & F.col("trains"))

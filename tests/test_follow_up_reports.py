@@ -30,3 +30,12 @@ def test_advice_is_compared_with_the_next_month(spark):
     rows = {(r.sheet_month, r.category): tuple(r)[3:] for r in budget.budget_vs_actual(marked, plan).collect()}
     assert rows == {(january, "food"): (6.0, 10.0, Decimal("7.0000"), -3.0), (january, None): (1.0, 1.0, Decimal("0.0000"), -1.0),
                     (february, "food"): (7.0, 9.0, None, None)}
+
+
+def test_drift_counts_lines_by_segment_and_month(spark):
+    lines = spark.createDataFrame(
+        [(1, "2024-01-05", "food", "food"), (1, "2024-01-31", "food", "rent"), (2, "2024-01-01", "other", "food"), (3, "2024-02-01", "a", "a")],
+        "account_id long, day string, keyword_category string, predicted_category string").withColumn("txn_ts", F.col("day").cast("timestamp_ntz"))
+    accounts = spark.createDataFrame([(1, "home"), (2, "home")], "account_id long, segment string")
+    assert {tuple(r) for r in spending.category_drift(lines, accounts).collect()} == {
+        ("home", dt.date(2024, 1, 1), 3, 2, 2 / 3), (None, dt.date(2024, 2, 1), 1, 0, 0.0)}
