@@ -6,7 +6,11 @@ their values on. In each order a document's candidates are its neighbours, those
 the longest prefixes with it, so dense regions are told apart by longer prefixes than
 sparse ones. Each region also proposes its most typical document to all the others,
 which finds the original of many copies that are less alike among themselves.
-Candidates are confirmed on the full sets.
+
+Where a region holds more documents than the neighbours looked at, its documents are
+searched again: all that share three signature values in a row are compared. Likely pairs
+form families. A family that its typical documents do not join is compared in full, each
+document with every other, in blocks of bounded size. Links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fintally.llm.components import connected_components
@@ -30,6 +34,12 @@ ORDERS = 10
 NEIGHBOURS = 8
 #: Share of equal signature values from which a pair is confirmed: 3.5 deviations below the threshold.
 LEAST_EQUAL = 0.58
+#: Values in a row that bring documents of crowded regions together. Of the 26 rows, two documents at the threshold miss all once in 1.5 million.
+ROW_VALUES = 3
+#: Rows of one key that are compared in one block; a larger key is cut into parts that meet two by two.
+BLOCK_ROWS = 1000
+#: Shingles that count as much as another row when families are cut.
+ROW_SHINGLES = 4000
 _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = mix(np.arange(1001, VALUES + 1001, dtype=np.uint64))
 
@@ -139,6 +149,67 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = table.slice(max(0, len(rows) - NEIGHBOURS))
 
 
+def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The region of each document in each order, as one number."""
+    for batch in batches:
+        rows = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint32).reshape(-1, VALUES)
+        for order in range(ORDERS if len(rows) else 0):
+            region = rows[:, order * VALUES // ORDERS].astype(np.int64) | order << 32
+            yield pa.RecordBatch.from_arrays([pa.array(region), batch["doc_id"]], names=["region", "doc_id"])
+
+
+def _value_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document once for every ``ROW_VALUES`` values of its signature, with the lowest byte of all values."""
+    for batch in batches:
+        rows = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint32).reshape(-1, VALUES)
+        short = rows.astype(np.uint8).tobytes()
+        short = pa.array([short[k:k + VALUES] for k in range(0, len(short), VALUES)], pa.binary())
+        for start in range(0, VALUES - ROW_VALUES + 1 if len(rows) else 0, ROW_VALUES):
+            key = np.full(len(rows), start, np.uint64)
+            for k in range(start, start + ROW_VALUES):
+                key = mix(key * np.uint64(3) + rows[:, k])
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), batch["doc_id"], batch["family"], short],
+                                             names=["key", "doc_id", "family", "short"])
+
+
+def in_blocks(rows: DataFrame, weight: Column) -> DataFrame:
+    """``rows`` (``key, doc_id``, ...) with a ``block``: any two rows of a key share one, and none grows with its key."""
+    parts = F.ceil(F.sum(weight) / BLOCK_ROWS).cast("int")
+    large = rows.groupBy("key").agg(parts.alias("parts")).filter("parts > 1")
+    dealt = rows.join(F.broadcast(large), "key", "left").withColumn("part", F.expr("int(pmod(xxhash64(doc_id), coalesce(parts, 1)))"))
+    others = F.expr("if(parts > 1, filter(sequence(0, parts - 1), p -> p != part), array(0))")
+    return (dealt.withColumn("other", F.explode(others))
+            .withColumn("block", F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")))
+            .drop("key", "parts", "part", "other"))
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Likely pairs of different families among all rows of each block, one for each two families. Rows come in block order."""
+    kept = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        carried = kept.num_rows if kept is not None else 0
+        if carried:
+            table = pa.concat_tables([kept, table])
+        if not table.num_rows:
+            continue
+        rows = np.frombuffer(b"".join(table["short"].to_pylist()), np.uint8).reshape(-1, VALUES)
+        block, family = table["block"].to_numpy(), table["family"].to_numpy()
+        firsts, seconds = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        a, step = np.arange(len(rows)), 1
+        while len(a := a[a + step < len(rows)]) and len(a := a[block[a] == block[a + step]]):
+            new = a[(a + step >= carried) & (family[a] != family[a + step])]
+            new = new[(rows[new] == rows[new + step]).mean(axis=1) >= LEAST_EQUAL]
+            firsts.append(new)
+            seconds.append(new + step)
+            step += 1
+        a, b = np.concatenate(firsts), np.concatenate(seconds)
+        once = np.unique(np.sort(np.stack([family[a], family[b]], axis=1), axis=1), axis=0, return_index=True)[1]
+        ids = table["doc_id"].combine_chunks()
+        yield pa.RecordBatch.from_arrays([ids.take(pa.array(a[once])), ids.take(pa.array(b[once]))], names=["a", "b"])
+        kept = table.slice(int(np.flatnonzero(block != block[-1])[-1]) + 1 if block[0] != block[-1] else 0)
+
+
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose full shingle sets share enough."""
     for batch in batches:
@@ -156,6 +227,68 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def shared_values(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two sets have in common."""
+    n = len(sets)
+    values, owner = np.concatenate(sets), np.repeat(np.arange(n), [len(s) for s in sets])
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    sizes = np.diff(np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]])))
+    shared = np.zeros((n, n), np.float32)
+    # Values of many sets are counted by matrix products, the others pair by pair.
+    often = np.repeat(sizes > 32, sizes)
+    column = np.repeat(np.cumsum(sizes > 32) - 1, sizes)[often]
+    owners = owner[often]
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        x, y = np.searchsorted(column, [start, start + 4096])
+        held = np.zeros((n, int(column[y - 1]) + 1 - start), np.float32)
+        held[owners[x:y], column[x:y] - start] = 1
+        shared += held @ held.T
+    values, owner = values[~often], owner[~often]
+    a, step = np.arange(len(values)), 1
+    while len(a := a[a + step < len(values)]) and len(a := a[values[a] == values[a + step]]):
+        both = np.bincount(owner[a] * n + owner[a + step], minlength=n * n).reshape(n, n)
+        shared += both + both.T
+        step += 1
+    return shared
+
+
+def _compare_all(table: pa.Table) -> pa.Table:
+    """Links among the documents of a block whose full shingle sets share enough: as few as join them all."""
+    sets = [values[first[k]:first[k + 1]] for _, data, offsets in blocks(table["text"].combine_chunks())
+            for values, first in [shingle_sets(data, offsets)] for k in range(len(offsets) - 1)]
+    sizes, joined = np.array([len(s) for s in sets]), table["joined"].to_numpy()
+    shared = shared_values(sets).astype(np.int64)
+    linked = 100 * shared >= LEAST_SHARED * (sizes[:, None] + sizes - shared)
+    linked |= joined[:, None] == joined
+    apart, a, b = np.ones(len(sets), bool), [], []
+    for root in range(len(sets)):
+        reached = [root] if apart[root] else []
+        apart[root] = False
+        for row in reached:
+            new = np.flatnonzero(linked[row] & apart)
+            apart[new] = False
+            reached.extend(new.tolist())
+            a.extend([row] * len(new))
+            b.extend(new.tolist())
+    a, b = np.array(a, np.int64), np.array(b, np.int64)
+    fresh = joined[a] != joined[b]
+    ids = table["doc_id"].combine_chunks()
+    return pa.table({"a": ids.take(pa.array(a[fresh])), "b": ids.take(pa.array(b[fresh]))})
+
+
+def _crowded_pairs(nodes: DataFrame, families: DataFrame, id_type: str) -> DataFrame:
+    """Likely pairs that join two families, among documents in regions with more rows than the neighbours looked at."""
+    regions = nodes.select("doc_id", "signature").mapInArrow(_regions, f"region long, doc_id {id_type}")
+    crowded = regions.groupBy("region").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > NEIGHBOURS + 1).select("region")
+    some = regions.join(F.broadcast(crowded), "region", "left_semi").select("doc_id").distinct()
+    rows = (nodes.select("doc_id", "signature").join(some, "doc_id", "left_semi")
+            .join(families.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
+            .select("doc_id", "signature", F.xxhash64(F.coalesce("component", "doc_id")).alias("family"))
+            .mapInArrow(_value_rows, f"key long, doc_id {id_type}, family long, short binary"))
+    return in_blocks(rows, F.lit(1)).repartition("block").sortWithinPartitions("block").mapInArrow(_alike, f"a {id_type}, b {id_type}")
+
+
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -175,23 +308,33 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     pairs = ordered.mapInArrow(_neighbours, f"a {id_type}, b {id_type}, central boolean")
     pairs = stored(pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                    .agg(F.max("central").alias("central")), "pairs")
+    families = connected_components(pairs)
+    more = stored(_crowded_pairs(nodes, families, id_type).distinct(), "pairs")
+    if not more.isEmpty():
+        families = connected_components(more.unionByName(families.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     # The list of candidates grows with the corpus, so it isn't broadcast.
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().hint("merge")
-    texts = stored(documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(wanted, "id", "left_semi")
-                   .dropDuplicates(["id"]), "candidates")
-
-    def confirmed(some: DataFrame) -> DataFrame:
-        return stored(some.select("a", "b").join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-                      .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-                      .mapInArrow(_confirm, f"a {id_type}, b {id_type}"), "links")
+    texts = stored(documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+                   .join(families.select(F.col("node").alias("id")).hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "candidates")
 
-    # Typical documents first: they join most of a group, and pairs joined by then need no look.
-    links = confirmed(pairs.filter("central"))
+    # Typical documents first: they join most families, which then need no further look.
+    central = pairs.filter("central").select("a", "b")
+    links = stored(central.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+                   .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+                   .mapInArrow(_confirm, f"a {id_type}, b {id_type}"), "links")
     joined = connected_components(links)
-    apart = (pairs.filter("NOT central").join(joined.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a", "left")
-             .join(joined.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b", "left")
-             .filter(~F.coalesce(F.col("of_a") == F.col("of_b"), F.lit(False))))
-    more = confirmed(apart)
+    looked_at = central.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("pairs"))
+    members = (families.withColumnRenamed("component", "key").join(looked_at, "node", "left")
+               .join(joined.withColumnRenamed("component", "joined"), "node", "left")
+               .select("key", F.col("node").alias("doc_id"), F.xxhash64(F.coalesce("joined", "node")).alias("joined"), "pairs"))
+    n = F.count(F.lit(1))
+    apart = (members.groupBy("key").agg((F.min("joined") != F.max("joined")).alias("apart"),
+                                        (F.coalesce(F.sum("pairs"), F.lit(0)) < n * (n - 1) / 2).alias("pairs_left"))
+             .filter("apart AND pairs_left").select("key"))
+    rows = (members.drop("pairs").join(apart, "key", "left_semi")
+            .join(sketches.select("doc_id", "n_shingles").dropDuplicates(["doc_id"]), "doc_id"))
+    dealt = in_blocks(rows, 1 + F.col("n_shingles") / ROW_SHINGLES).select("block", "doc_id", "joined")
+    more = stored(dealt.join(texts.withColumnRenamed("id", "doc_id"), "doc_id")
+                  .groupBy("block").applyInArrow(_compare_all, f"a {id_type}, b {id_type}"), "links")
     if not more.isEmpty():
         joined = connected_components(more.unionByName(joined.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     components = joined.withColumnRenamed("node", "first_id")

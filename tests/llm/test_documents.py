@@ -148,6 +148,33 @@ def test_near_duplicates(documents, texts, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_in_a_large_family(spark, monkeypatch):
+    """Made-up copies of one text that is not in the table, most of them just too different to be linked."""
+    rng = random.Random(3)
+    copies = []
+    for k in range(1500):
+        copy = [f"w{n}" for n in range(200)]
+        for place in rng.sample(range(200), 4 + k % 2):
+            copy[place] = f"n{k}-{place}"
+        copies.append(copy)
+    sets = [{tuple(c[i:i + 5]) for i in range(196)} for c in copies]
+    number = {}
+    held = np.zeros((len(sets), len(set().union(*sets))), np.float32)
+    for row, s in enumerate(sets):
+        held[row, [number.setdefault(x, len(number)) for x in s]] = 1
+    shared = held @ held.T
+    sizes = np.array([len(s) for s in sets])
+    linked = 100 * shared >= 75 * (sizes[:, None] + sizes - shared)
+    component = np.arange(len(sets))
+    while (least := np.where(linked, component, len(sets)).min(axis=1)).tolist() != component.tolist():
+        component = least
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 400)
+    table = spark.createDataFrame([(k, " ".join(c)) for k, c in enumerate(copies)], "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(table).collect()}
+    assert len(set(component.tolist())) > 20
+    assert got == dict(enumerate(component.tolist()))
+
+
 @pytest.mark.parametrize("common_pieces", [repeated_passages.COMMON_PIECES, 1])
 def test_repeated_passages(documents, texts, nothing, monkeypatch, common_pieces):
     monkeypatch.setattr(repeated_passages, "COMMON_PIECES", common_pieces)
