@@ -97,7 +97,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of every document, by a model that learns from six sevenths of them."""
     scored = suffix_tree_lm.score_texts(read_table(spark, folder, "documents"), id_remainder(7) != 2)
     return scored.select("doc_id", (id_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
-                         "score", "spelled_score")
+                         "score")
 
 
 def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:

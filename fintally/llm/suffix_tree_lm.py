@@ -9,7 +9,8 @@ kept context that ends there.
 
 Texts are lower-cased (A-Z); their words are joined by one space and followed by an
 end mark. A word's probability is the mean of the tree's and of its plain share of the
-corpus, so frequent long words cost no more than they should.
+corpus, so frequent long words cost no more than they should. A word never seen in training
+has only the tree's half, the probability of its spelling, so all words' probabilities add up to 1.
 """
 
 from __future__ import annotations
@@ -209,21 +210,19 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def score_texts(documents: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, n_tokens, n_known, train_tokens, base_score, score, spelled_score`` for every row.
+    """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for every row.
 
     The model learns from rows where ``training`` holds. Tokens are words (runs without ASCII white
     space) and one end for each text, null and empty ones included. ``n_known`` counts those seen in
     training and ``base_score`` is the text's log10 probability by token counts plus one. The model's is
-    ``score``. Like the base, it takes all words never seen in training for one kind of token, as
-    probable as words seen once are frequent. ``spelled_score`` spells them out instead, which tells
-    odd strings from likely new words. Ids must not repeat. Words that make up ``BROADCAST_SHARE`` of
-    the corpus are sent to every task; the counts of others are joined to their places.
+    ``score``. The base takes all words never seen in training for one kind of token; the model spells
+    them out, so odd strings cost more than likely new words. Ids must not repeat. Words that make up
+    ``BROADCAST_SHARE`` of the corpus are sent to every task; the counts of others are joined to their places.
     """
     texts = documents.filter(training).select(F.col(text_col).alias("text"))
     counts = stored(count_words(texts), "word-counts")
     ends = texts.count()
-    words, kinds, once = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("c") == 1)).first()
-    unseen = (once + 1) / (words + 2)
+    words, kinds = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
     frequent = counts.filter(F.col("c") >= max(2, BROADCAST_SHARE * words)).toArrow()
     order = np.argsort(known := frequent["word"].to_numpy())
     tree = build_tree(frequent_contexts(stored(count_grams(texts), "grams"), LEAST_SHARE))
@@ -246,35 +245,35 @@ def score_texts(documents: DataFrame, training: Column, id_col: str = "doc_id",
                 c = np.where(settled, seen[at], 0) if len(known) else np.zeros(len(hashes))
                 model = np.log10(0.5 * 10.0 ** logs + 0.5 * plain * c / max(words, 1))
                 sums = [np.diff(np.concatenate([[0], np.cumsum(np.where(settled, x, 0))])[found.first])
-                        for x in (np.ones(len(c), np.int64), np.log10(c + 1), model + np.log10(1 - unseen), model)]
-                for x in sums[2:]:
-                    x[sizes == 0] = tree.empty_log()
+                        for x in (np.ones(len(c), np.int64), np.log10(c + 1), model)]
+                sums[2][sizes == 0] = tree.empty_log()
                 open_words = np.flatnonzero(~settled)
                 spans = np.searchsorted(open_words, found.first).astype(np.int32)
                 lists = [pa.ListArray.from_arrays(pa.array(spans), pa.array(x[open_words])) for x in
                          (hashes, logs.astype(np.float32), plain.astype(np.float32))]
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(row, len(sizes)), pa.array(sizes + 1), *map(pa.array, sums), *lists],
-                    names=["doc_id", "n_tokens", "n_known", "base", "model", "spelled", "words", "logs", "plain"])
+                    names=["doc_id", "n_tokens", "n_known", "base", "model", "words", "logs", "plain"])
 
     rows = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     scored = rows.mapInArrow(score, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, "
-                                    "base double, model double, spelled double, words array<long>, logs array<float>, plain array<float>")
+                                    "base double, model double, words array<long>, logs array<float>, plain array<float>")
     scored = stored(scored, "scored")
     rare = scored.select("doc_id", F.explode(F.arrays_zip("words", "logs", "plain")).alias("w")).select(
         "doc_id", F.col("w.words").alias("word"), F.col("w.logs").alias("log"), F.col("w.plain").alias("plain"))
     c = F.coalesce("c", F.lit(0))
-    spelled = F.log10(0.5 * F.pow(F.lit(10.0), "log") + 0.5 * F.col("plain") * c / max(words, 1))
-    model = F.when(c > 0, spelled + float(np.log10(1 - unseen))).otherwise(F.log10(F.col("plain") * unseen))
+    # A long word's spelling can be less probable than any double above 0, so its logarithm is kept.
+    model = F.when(c > 0, F.log10(0.5 * F.pow(F.lit(10.0), "log") + 0.5 * F.col("plain") * c / max(words, 1))).otherwise(
+        F.col("log") + float(np.log10(0.5)))
     looked_up = rare.join(counts.hint("merge"), "word", "left").groupBy("doc_id").agg(
         F.count_if(c > 0).alias("more_known"), F.sum(F.log10(c + 1)).alias("more_base"),
-        F.sum(model).alias("more_model"), F.sum(spelled).alias("more_spelled"))
+        F.sum(model).alias("more_model"))
 
     def total(a: str, b: str) -> Column:
         return F.col(a) + F.coalesce(b, F.lit(0))
 
-    return scored.select("doc_id", "n_tokens", "n_known", "base", "model", "spelled").join(looked_up, "doc_id", "left").select(
+    return scored.select("doc_id", "n_tokens", "n_known", "base", "model").join(looked_up, "doc_id", "left").select(
         "doc_id", "n_tokens", (total("n_known", "more_known") + int(ends > 0)).alias("n_known"),
         F.lit(words + ends).cast("long").alias("train_tokens"),
         (total("base", "more_base") + float(np.log10(ends + 1)) - unit * F.col("n_tokens")).alias("base_score"),
-        total("model", "more_model").alias("score"), total("spelled", "more_spelled").alias("spelled_score"))
+        total("model", "more_model").alias("score"))

@@ -261,8 +261,22 @@ def test_language_model(spark, documents, texts, nothing):
         base = sum(np.log10((seen.count(w) + 1) / (len(seen) + len(set(seen)) + 1)) for w in t)
         r = scored[i]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(w in seen for w in t), len(seen))
-        assert abs(r.base_score - base) < 1e-6 * len(t) and r.score < 0 and r.spelled_score < 0
+        assert abs(r.base_score - base) < 1e-6 * len(t) and r.score < 0
     held = [scored[i] for i in range(0, len(texts), 3)]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
     assert suffix_tree_lm.score_texts(nothing, F.lit(True)).count() == 0
     assert suffix_tree_lm.score_texts(documents, F.lit(False)).filter("n_known = 0").count() == len(texts)
+
+
+def test_language_model_spells_unseen_words(spark):
+    """Made-up words: the held-out ones are unseen, and the last is far longer than any in training."""
+    from pyspark.sql import functions as F
+
+    rng = random.Random(9)
+    rows = [(k, " ".join(rng.choice(["walk", "talk", "sing"]) + rng.choice(["s", "ed", "ing", str(k)]) for _ in range(20))) for k in range(100)]
+    unseen = [f"sang{k}" for k in range(300)] + ["walkings", "zqxvjkpw", "zq" * 400]
+    table = spark.createDataFrame(rows + [(1000 + k, w) for k, w in enumerate(unseen)], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in suffix_tree_lm.score_texts(table, F.col("doc_id") < 1000).collect()}
+    assert sum(10 ** scores[1000 + k] for k in range(len(unseen))) < 0.01
+    assert scores[1300] > scores[1301] + 3
+    assert scores[1302] < -800
