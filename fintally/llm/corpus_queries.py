@@ -41,11 +41,10 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in one of 40 uniformly shuffled shards of equal row counts."""
-    rows = read_table(spark, folder, "documents").select(
-        "doc_id", (F.octet_length(text_bytes()) + 16).cast("long").alias("size"), F.crc32(text_bytes()).alias("text_crc32"))
-    return sharding.shuffle_into_shards(rows, SHARDS).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
-        F.lit(None).cast("int").alias("grown_shard"))
+    shards = sharding.shuffle_into_shards(read_table(spark, folder, "documents"), SHARDS)
+    return shards.select(
+        "doc_id", (F.octet_length(text_bytes()) + 16).cast("long").alias("size"), F.crc32(text_bytes()).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
 
 
 def quality_model(documents: DataFrame, labels: DataFrame) -> quality.QualityModel:

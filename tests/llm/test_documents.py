@@ -5,11 +5,13 @@ import itertools
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
 
 from fintally.llm import (
+    corpus_queries,
     decontamination,
     exact_dedup,
     near_dedup,
@@ -98,6 +100,15 @@ def test_shards_have_exact_sizes(documents, texts, nothing):
     assert sharding.shuffle_into_shards(nothing, 7).count() == 0
 
 
+def test_shards_hold_whole_documents(spark, documents, texts, tmp_path, monkeypatch):
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    shuffle, dealt = sharding.shuffle_into_shards, []
+    monkeypatch.setattr(sharding, "shuffle_into_shards", lambda df, shards: dealt.append(df.columns) or shuffle(df, shards))
+    got = {r.doc_id: (r["size"], r.text_crc32) for r in corpus_queries.shuffled_shards(spark, str(tmp_path)).collect()}
+    assert dealt == [documents.columns]
+    assert got == {i: (len((t or "").encode()) + 16, zlib.crc32((t or "").encode())) for i, t in enumerate(texts)}
+
+
 def test_hypergeometric_draws():
     rng = np.random.default_rng(1)
     draws = [sharding.draw_hypergeometric(rng, 30, 70, 20) for _ in range(4000)]
