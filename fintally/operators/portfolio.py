@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fintally.functions.numbers import percent_of, round_half_even
-from fintally.operators.windows import chunked_row_number, latest_per_key
+from fintally.operators.windows import latest_per_key, row_numbers
 
 LOT_COLUMNS = ("lot_id", "account_id", "asset_name", "category", "amount_invested",
                "current_value", "date_invested", "risk_level", "valued_at")
@@ -92,21 +92,14 @@ def allocation(latest: DataFrame, by: Sequence[str] = ("account_id",)) -> DataFr
     return per_cat.withColumn("share_pct", percent_of(F.col("value"), total))
 
 
-def _profit_chunk(p: Column) -> Column:
-    """A coarse, order-preserving bucket of a profit amount (nulls last)."""
-    scaled = F.signum(p) * F.log1p(F.abs(p.cast("double")))
-    return F.coalesce(F.floor(scaled * F.lit(64.0)), F.lit(1 << 40))
-
-
 def profit_ranking(profit: DataFrame, by: Sequence[str] = ("account_id",)) -> DataFrame:
     """Rank of each lot within its account by profit ascending (biggest loss first), nulls last.
 
-    Ranking runs per account in profit buckets so one account with very many
-    lots is spread over many tasks.
+    An account with very many lots is spread over many tasks; see ``windows.row_numbers``.
     """
     order = [F.col("profit_loss").asc_nulls_last(), F.col("lot_id").asc()]
-    ranked = chunked_row_number(profit, by, _profit_chunk(F.col("profit_loss")), order, "rank")
-    return ranked.select("lot_id", *by, "asset_name", "profit_loss", "rank")
+    ranked = row_numbers(profit, by, order, "rank")
+    return ranked.select("lot_id", *by, "asset_name", "profit_loss", F.col("rank").cast("int").alias("rank"))
 
 
 def holdings_by_asset(latest: DataFrame, by: Sequence[str] = ("account_id",)) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fintally.functions.text import clean_text
-from fintally.operators.windows import chunked_running_sum
+from fintally.operators.windows import running_sum
 
 BY_ACCOUNT = ("account_id",)
 TOTAL_TYPE = "decimal(28,4)"
@@ -181,16 +181,11 @@ def signed_amount(direction: Column, amount: Column, amount_abs: Column) -> Colu
 def running_balance(df: DataFrame, by: Sequence[str] = BY_ACCOUNT, opening: float | int = 0) -> DataFrame:
     """Balance after each line, in (txn_ts, line_id) order per group, from ``opening``.
 
-    Each group is split into hour chunks so that a very busy account is
-    spread over many tasks, while the per-chunk offset table stays bounded
-    by the number of hours in the data's time span; see
-    ``windows.chunked_running_sum``.
+    A very busy account is spread over many tasks; see ``windows.running_sum``.
     """
     signed = df.withColumn("signed_amount",
                            signed_amount(F.col("direction"), F.col("amount"), F.col("amount_abs")))
-    hour = F.date_trunc("hour", F.col("txn_ts"))
-    out = chunked_running_sum(signed, by, hour, [F.col("txn_ts"), F.col("line_id")],
-                              F.col("signed_amount"), "balance")
+    out = running_sum(signed, by, [F.col("txn_ts"), F.col("line_id")], F.col("signed_amount"), "balance")
     balance = (F.col("balance") + F.lit(opening)) if opening else F.col("balance")
     return out.select(*[c for c in out.columns if c != "balance"], balance.cast(TOTAL_TYPE).alias("balance"))
 

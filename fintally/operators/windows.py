@@ -1,13 +1,10 @@
 """Window building blocks that stay balanced when one key holds a large share of rows.
 
 A plain ``Window.partitionBy(key)`` puts every row of a key in one task. The
-helpers here split each key into chunks that are contiguous in the window's
-order, run the window inside chunks, and add per-chunk offsets computed from
-a small per-chunk summary. The result equals the unsplit window.
-
-The chunked helpers read their input twice (summary and window). By default
-the input is checkpointed first, to the session's reliable checkpoint
-folder, so the work that produced it runs once and survives executor loss.
+helpers here deal rows to tasks by ranges of the key and the window's order, so a
+large key spreads over as many tasks as its size calls for, whatever its values
+look like. Each task works out its part of the window; one total per key
+and range gives the part its offset. The result equals the plain window.
 """
 
 from __future__ import annotations
@@ -33,61 +30,45 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFr
             .drop("_rank"))
 
 
-def chunked_running_sum(
-    df: DataFrame,
-    by: Sequence[str],
-    chunk: Column,
-    order: Sequence[Column],
-    value: Column,
-    out: str,
-    materialize: bool = True,
-) -> DataFrame:
-    """Running sum of ``value`` per ``by`` in ``order``, current row included.
-
-    ``chunk`` must be non-decreasing along ``order`` within each ``by`` group
-    (for instance the day of a timestamp ordered first by that timestamp).
-    Each (``by``, chunk) runs its own window; chunk totals are prefix-summed
-    over a table with one row per chunk and joined back.
+def in_ranges(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """``df`` with ``_range``: the number of the contiguous range of (``by``, ``order``) that holds a row.
+
+    Ranges have about equal row counts. The result is checkpointed, because range
+    borders are drawn anew whenever the rows are dealt again.
     """
-    keyed = df.withColumn("_chunk", chunk).withColumn("_value", value)
-    if materialize:
-        keyed = reliable_checkpoint(keyed)
-    parts = [*by, "_chunk"]
-    totals = keyed.groupBy(*parts).agg(F.sum("_value").alias("_chunk_total"))
-    before = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*parts, F.sum("_chunk_total").over(before).alias("_offset"))
-    inside = Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = keyed.withColumn("_local", F.sum("_value").over(inside))
-    joined = local.join(offsets, on=[local[p].eqNullSafe(offsets[p]) for p in parts])
-    # Null only while every value so far, in this chunk and all earlier ones, is null.
-    total = F.when(local["_local"].isNull() & offsets["_offset"].isNull(), F.lit(None)).otherwise(
-        F.coalesce(local["_local"], F.lit(0)) + F.coalesce(offsets["_offset"], F.lit(0)))
-    return joined.select(*[local[c] for c in df.columns], total.alias(out))
-
-
-def chunked_row_number(
-    df: DataFrame,
-    by: Sequence[str],
-    chunk: Column,
-    order: Sequence[Column],
-    out: str,
-    materialize: bool = True,
-) -> DataFrame:
-    """``row_number()`` per ``by`` in ``order``, computed chunk by chunk.
-
-    ``order`` must be a total order within each group and ``chunk`` must be
-    non-decreasing along it. Counts per chunk are prefix-summed and added to
-    the row number inside the chunk.
+    dealt = df.repartitionByRange(*by, *order)
+    return reliable_checkpoint(dealt.withColumn("_range", F.spark_partition_id()))
+
+
+def _with_offsets(ranged: DataFrame, by: Sequence[str], total: Column, inside: Column) -> DataFrame:
+    """``ranged`` with ``_local``, the window's value in the row's range, and ``_before``, the total of earlier ranges."""
+    parts = [*by, "_range"]
+    before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy(*parts).agg(total.alias("_total"))
+               .select(*[F.col(p).alias(f"_of_{p}") for p in parts], F.sum("_total").over(before).alias("_before")))
+    return (ranged.withColumn("_local", inside)
+            .join(offsets, on=[F.col(p).eqNullSafe(F.col(f"_of_{p}")) for p in parts]))
+
+
+def running_sum(df: DataFrame, by: Sequence[str], order: Sequence[Column], value: Column, out: str) -> DataFrame:
+    """``df`` with ``out``: the sum of ``value`` per ``by`` in ``order`` up to and including each row.
+
+    ``order`` must be a total order within each group. The sum is null only while every value so far is.
+    """
+    ranged = in_ranges(df.withColumn("_value", value), by, order)
+    inside = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = _with_offsets(ranged, by, F.sum("_value"), F.sum("_value").over(inside))
+    total = F.when(F.col("_local").isNotNull() | F.col("_before").isNotNull(),
+                   F.coalesce("_local", F.lit(0)) + F.coalesce("_before", F.lit(0)))
+    return summed.select(*df.columns, total.alias(out))
+
+
+def row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[Column], out: str) -> DataFrame:
+    """``df`` with ``out``: ``row_number()`` per ``by`` in ``order``, as a long.
+
+    Rows that tie in ``order`` get different numbers in no particular order.
     """
-    keyed = df.withColumn("_chunk", chunk)
-    if materialize:
-        keyed = reliable_checkpoint(keyed)
-    parts = [*by, "_chunk"]
-    counts = keyed.groupBy(*parts).agg(F.count(F.lit(1)).alias("_chunk_rows"))
-    before = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*parts, F.coalesce(F.sum("_chunk_rows").over(before), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy(*parts).orderBy(*order)
-    local = keyed.withColumn("_local", F.row_number().over(inside))
-    return (local.join(offsets, on=[local[p].eqNullSafe(offsets[p]) for p in parts])
-            .select(*[local[c] for c in df.columns],
-                    (local["_local"] + offsets["_offset"]).cast("int").alias(out)))
+    ranged = in_ranges(df, by, order)
+    inside = Window.partitionBy(*by, "_range").orderBy(*order)
+    numbered = _with_offsets(ranged, by, F.count(F.lit(1)), F.row_number().over(inside))
+    return numbered.select(*df.columns, (F.col("_local") + F.coalesce("_before", F.lit(0))).alias(out))
