@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fintally.llm import decontamination, exact_dedup, main_text, near_dedup, packing, quality
-from fintally.llm import repeated_passages, sharding, suffix_tree_lm, token_counts
+from fintally.llm import decontamination, exact_dedup, main_text, manifest, near_dedup, packing, periodic_runs, quality
+from fintally.llm import near_vectors, repeated_passages, sharding, suffix_tree_lm, token_counts
 from fintally.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -104,3 +104,30 @@ def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
     removed = repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"))
     return removed.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                           F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repetition_digests(documents: DataFrame) -> DataFrame:
+    """The runs of repeated words in every document: their number, the longest one, and digests of all and of the rest."""
+    found = periodic_runs.collapse_runs(documents)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"),
+                        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+                        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def manifest_report(documents: DataFrame, received_text: str) -> DataFrame:
+    """Every document's place in the corpus manifest, and whether the text in column ``received_text`` still fits it."""
+    received = [F.col(received_text if c == "text" else c) for c in manifest.LEAF_FIELDS]
+    built = manifest.build_manifest(documents.withColumn("received_leaf", manifest.leaf_digest(*received)), ["received_leaf"])
+    folded = built.withColumn("folded_root", manifest.folded_root(F.col("received_leaf"), F.col("proof")))
+    return folded.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicate embeddings that each vector belongs to."""
+    return near_vectors.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
