@@ -7,6 +7,8 @@ written to the shared checkpoint folder before the next one starts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,32 +17,37 @@ from fintally.llm.storage import stored
 from fintally.sources.tables import read_table
 
 
-def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``documents`` without the rows whose id is in ``dropped.doc_id``, a list that grows with them."""
-    ids = dropped.select(F.col("doc_id").alias("_dropped_id")).hint("merge")
-    return documents.join(ids, F.col("doc_id").eqNullSafe(F.col("_dropped_id")), "left_anti")
+def first_of_groups(documents: DataFrame, group: Callable[..., DataFrame]) -> DataFrame:
+    """``documents`` without the rows that ``group`` does not keep.
+
+    Rows get numbers of their own first: ids may be null or repeated, and each row counts for itself.
+    """
+    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    # Written before the join, so that Spark knows its size and broadcasts it only if it is small.
+    dropped = stored(group(rows, id_col="_row").filter("NOT kept").select(F.col("doc_id").alias("_row")), "dropped")
+    return rows.join(dropped, "_row", "left_anti").select(documents.columns)
 
 
 def keep_good(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, fitted to the folder's labels, does not reject."""
     model = corpus_queries.quality_model(documents, read_table(spark, folder, "labels"))
-    return without(documents, quality.score_quality(documents, model).filter(F.col("score") < corpus_queries.GOOD_SCORE))
+    return documents.filter(quality.quality_score(spark, model)(F.col("text")) >= corpus_queries.GOOD_SCORE)
 
 
 def keep_distinct(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return without(documents, exact_dedup.exact_duplicates(documents).filter(~F.col("kept")))
+    return first_of_groups(documents, exact_dedup.exact_duplicates)
 
 
 def keep_unlike(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return without(documents, near_dedup.near_duplicates(documents).filter(~F.col("kept")))
+    return first_of_groups(documents, near_dedup.near_duplicates)
 
 
 def keep_uncontaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents of which less than a twentieth repeats benchmark items."""
-    found = decontamination.find_benchmark_passages(documents, read_table(spark, folder, "benchmark"))
-    return without(documents, found.filter(decontamination.is_contaminated(F.col("n_hit"), F.col("n_words"))))
+    found = decontamination.benchmark_matches(read_table(spark, folder, "benchmark"))(F.col("text"))
+    return documents.filter(~decontamination.is_contaminated(found["n_hit"], found["n_words"]))
 
 
 def pack(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

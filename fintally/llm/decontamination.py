@@ -9,12 +9,13 @@ match, so only runs of benchmark words that are long enough enter the index.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fintally.llm.text_arrays import LETTER_OR_DIGIT, blocks, split_words
@@ -195,6 +196,43 @@ def search_shard(data: np.ndarray, offsets: np.ndarray, phrases: Phrases) -> tup
     return counts, spans, items
 
 
+def benchmark_matches(benchmark: DataFrame, item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW_WORDS,
+                      block_bytes: int = PHRASE_BLOCK_BYTES) -> Callable[[Column], Column]:
+    """A function of a text column that gives each text's ``n_words, n_hit, spans, items``; see ``find_benchmark_passages``."""
+    context = benchmark.sparkSession.sparkContext
+    span_type = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
+
+    def searcher(phrases: Broadcast | None) -> Callable[[Column], Column]:
+        def search(texts: pa.Array) -> pa.Array:
+            counts, spans, items = [np.zeros(0, np.int64)], [], []
+            for _, data, offsets in blocks(texts, SHARD_BYTES):
+                if phrases is None:
+                    words = np.diff(split_words(data, offsets, LETTER_OR_DIGIT).first)
+                    found = words, [[]] * len(words), [[]] * len(words)
+                else:
+                    found = search_shard(data, offsets, phrases.value)
+                counts.append(found[0])
+                spans += found[1]
+                items += found[2]
+            return pa.StructArray.from_arrays([pa.array(np.concatenate(counts), pa.int64()), pa.array(spans, span_type),
+                                               pa.array(items, pa.list_(pa.string()))], names=["n_words", "spans", "items"])
+
+        return F.arrow_udf(search, "n_words long, spans array<struct<first:long,end:long>>, items array<string>")
+
+    searchers = [searcher(context.broadcast(p)) for p in phrase_blocks(benchmark, item_col, item_text_col, window, block_bytes)]
+
+    def matches(text: Column) -> Column:
+        found = [search(text) for search in searchers or [searcher(None)]]
+        spans, items = found[0]["spans"], found[0]["items"]
+        if len(found) > 1:
+            spans = _joined_spans(F.array_sort(F.concat(*[f["spans"] for f in found])))
+            items = F.array_sort(F.array_distinct(F.concat(*[f["items"] for f in found])))
+        hit = F.aggregate(spans, F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["first"])
+        return F.struct(found[0]["n_words"].alias("n_words"), hit.alias("n_hit"), spans.alias("spans"), items.alias("items"))
+
+    return matches
+
+
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                             item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW_WORDS,
                             block_bytes: int = PHRASE_BLOCK_BYTES) -> DataFrame:
@@ -205,41 +243,11 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_col:
     ``spans`` are the merged runs of matching words, as first and end word numbers,
     ``n_hit`` their words, and ``items`` the sorted ids of matching items as text (an item
     without an id counts under the empty name). Null and empty texts have no words.
-    The benchmark is searched in blocks of ``block_bytes``, one pass over the
-    documents for each. With several blocks, ids must be unique.
+    Every row is judged for itself, so ids may repeat or be null. The benchmark is indexed in
+    blocks of ``block_bytes``, which doesn't change the results.
     """
-    context = documents.sparkSession.sparkContext
-    rows = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    schema = (f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_words long, "
-              "spans array<struct<first:long,end:long>>, items array<string>")
-    span_type = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
-
-    def search(phrases) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row, data, offsets in blocks(batch["text"], SHARD_BYTES):
-                    if phrases is None:
-                        counts = np.diff(split_words(data, offsets, LETTER_OR_DIGIT).first)
-                        spans, items = [[]] * len(counts), [[]] * len(counts)
-                    else:
-                        counts, spans, items = search_shard(data, offsets, phrases.value)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch["doc_id"].slice(row, len(counts)), pa.array(counts.astype(np.int64)),
-                         pa.array(spans, span_type), pa.array(items, pa.list_(pa.string()))],
-                        names=["doc_id", "n_words", "spans", "items"])
-        return rows.mapInArrow(run, schema)
-
-    found = [search(context.broadcast(p)) for p in phrase_blocks(benchmark, item_col, item_text_col, window, block_bytes)]
-    result = found[0] if found else search(None)
-    for more in found[1:]:
-        result = result.unionByName(more)
-    if len(found) > 1:
-        result = (result.groupBy("doc_id")
-                  .agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
-                       F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-                  .withColumn("spans", _joined_spans(F.array_sort("spans"))))
-    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["first"])
-    return result.select("doc_id", "n_words", hit.alias("n_hit"), "spans", "items")
+    matches = benchmark_matches(benchmark, item_col, item_text_col, window, block_bytes)
+    return documents.select(F.col(id_col).alias("doc_id"), matches(F.col(text_col)).alias("found")).select("doc_id", "found.*")
 
 
 def _joined_spans(spans):

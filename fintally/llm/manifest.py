@@ -107,13 +107,14 @@ def build_manifest(documents: DataFrame, carried: list[str] | None = None) -> Da
     and a leaf into a root. Null fields, sources and ids have places of their own, before all others. Rows with
     one id are ordered by their leaves, so equal rows are interchangeable. An empty table gives no rows.
     """
-    rows = documents.select(
+    # Written first, as numbering reads its input twice.
+    rows = stored(documents.select(
         "doc_id", "source", leaf_digest(*[F.col(c) for c in LEAF_FIELDS]).alias("digest"), *(carried or []),
-        F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("tree"))
+        F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("tree")), "manifest")
     ranked = row_numbers(rows, ["tree"], [F.col("doc_id"), F.col("digest")], "rank").withColumn("rank", F.col("rank") - 1)
     levels = grow(ranked)
     sources = row_numbers(roots(levels).withColumnRenamed("tree", "source_tree"), [], [F.col("source_tree")], "rank")
-    top = grow(sources.withColumn("rank", F.col("rank") - 1).withColumn("tree", F.lit("")))
+    top = grow(stored(sources.withColumn("rank", F.col("rank") - 1).withColumn("tree", F.lit("")), "manifest"))
     no_proof = F.array().cast("array<struct<before: string, after: string>>")
     above = hand_down(top, roots(top).select("tree", F.col("digest").alias("root"), no_proof.alias("proof")))
     above = stored(above.select(F.col("source_tree").alias("tree"), F.col("digest").alias("subroot"), "root", "proof"), "manifest")

@@ -33,14 +33,28 @@ END_TOKEN = 2
 SIZE_STEP = 16
 #: Counts of a size in a task (12 bytes each) that may be broadcast; with more, pieces are shuffled to them.
 BROADCAST_COUNTS = 4_000_000
-_CACHED_WORDS = 900_000
+#: Memory for remembered words in each Python worker, and what an entry takes beside its ids.
+CACHE_BYTES = 128 << 20
+ENTRY_BYTES = 150
+
+
+class SpelledLetters(dict):
+    """What a tokenizer's first steps make of each letter, found when a letter is first met."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self.steps = tokenizer.pre_tokenizer
+
+    def __missing__(self, letter: int) -> str:
+        self[letter] = "".join(x for x, _ in self.steps.pre_tokenize_str(chr(letter)))
+        return self[letter]
 
 
 class TokenCache(dict):
     """Token ids (little-endian 32-bit) of stretches of text without ASCII white space, by their 64-bit hash.
 
     Only for tokenizers that treat such stretches independently. Kept by each
-    Python worker from task to task and emptied when full.
+    Python worker from task to task and emptied when it takes over ``CACHE_BYTES``.
     """
 
     def __init__(self, path: str) -> None:
@@ -48,7 +62,8 @@ class TokenCache(dict):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.letters: dict[int, str] = {}
+        self.letters = SpelledLetters(self.tokenizer)
+        self.bytes = 0
         self.stops = {"": b""} | {c: self._ids(c).tobytes() for c in ".,"}
         self.mark = self._ids("\x01")
         # Words of letters may go straight to the model if the steps before it only
@@ -68,8 +83,6 @@ class TokenCache(dict):
         if not word.isascii():
             if not is_normalized("NFC", word):
                 return None
-            for c in {*word} - {*map(chr, self.letters)}:
-                self.letters[ord(c)] = "".join(x for x, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(c))
             word = word.translate(self.letters)
         ids = [t.id for t in self.model.tokenize(word)]
         return pack(f"<{len(ids)}I", *ids) + self.stops[stop]
@@ -96,8 +109,9 @@ class TokenCache(dict):
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts end to end, and where each text's begin."""
         words = split_words(data, offsets, NOT_SPACE, SAME_BYTE)
-        if len(self) > _CACHED_WORDS:
+        if self.bytes > CACHE_BYTES:
             self.clear()
+            self.bytes = 0
         distinct, where, each = np.unique(words.hashes, return_index=True, return_inverse=True)
         keys = distinct.tolist()
         found = list(map(self.get, keys))
@@ -107,6 +121,7 @@ class TokenCache(dict):
         self._learn({keys[k]: text[a:b].decode("utf-8", "replace") for k, (a, b) in zip(new, spans, strict=True)})
         for k in new:
             found[k] = self[keys[k]]
+            self.bytes += len(found[k]) + ENTRY_BYTES
         ids = np.frombuffer(b"".join(found), "<u4")
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         starts, sizes = (np.cumsum(sizes) - sizes)[each], sizes[each]

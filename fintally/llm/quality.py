@@ -12,12 +12,12 @@ the one before it. Shouting, tables, stray symbols and stuttering show there.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fintally.llm.text_arrays import NOT_SPACE, SAME_BYTE, blocks, mix, split_words
@@ -187,16 +187,16 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
     return QualityModel(weights * ratios, ratios, bias, slope, shift)
 
 
-def score_quality(documents: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, score`` for every row; a null text is scored like an empty one."""
-    broadcast = documents.sparkSession.sparkContext.broadcast(model)
+def quality_score(spark: SparkSession, model: QualityModel) -> Callable[[Column], Column]:
+    """A function of a text column that gives each text's score; a null text is scored like an empty one."""
+    broadcast = spark.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, data, offsets in blocks(batch["text"]):
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(row, len(offsets) - 1), pa.array(broadcast.value.scores(data, offsets))],
-                    names=["doc_id", "score"])
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *(broadcast.value.scores(data, offsets) for _, data, offsets in blocks(texts))]))
 
-    rows = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(score, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
+    return F.arrow_udf(score, "double")
+
+
+def score_quality(documents: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, score`` for every row, repeated ones and those without an id included."""
+    return documents.select(F.col(id_col).alias("doc_id"), quality_score(documents.sparkSession, model)(F.col(text_col)).alias("score"))

@@ -139,6 +139,11 @@ def test_benchmark_passages(spark, documents, texts, nothing):
     for block_bytes in (1 << 20, 1):
         got = decontamination.find_benchmark_passages(documents, benchmark, block_bytes=block_bytes).collect()
         assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in got} == want
+        # Made-up rows that share an id or have none: each is judged for itself.
+        rows = documents.sparkSession.createDataFrame([(1, texts[7]), (1, "Tree moss"), (None, texts[7]), (None, "x")], "doc_id long, text string")
+        got = decontamination.find_benchmark_passages(rows, benchmark, block_bytes=block_bytes).collect()
+        assert sorted(str((r.doc_id, r["items"])) for r in got) == sorted(
+            str((i, want[7][2] if t == texts[7] else ["2"] if t == "Tree moss" else [])) for i, t in rows.collect())
     assert decontamination.find_benchmark_passages(documents, benchmark.limit(0)).filter("n_hit > 0").count() == 0
     assert decontamination.find_benchmark_passages(nothing, benchmark).count() == 0
 
