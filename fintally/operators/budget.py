@@ -94,9 +94,11 @@ def with_budget_category(df: DataFrame) -> DataFrame:
 
 
 def detect_expenses(cleaned: DataFrame, words: Sequence[str] = PLAN_INCOME_WORDS,
-                    sheet: Sequence[str] = ("sheet_id",)) -> DataFrame:
+                    sheet: Sequence[str] = ("sheet_id",), typed: str = "entry_type IS NOT NULL") -> DataFrame:
     """Mark the entries the budget plan treats as expenses, with the rule used per sheet.
 
+    A sheet has an entry type if ``typed`` holds for any of its rows.
+
     Rule 1: the sheet has a negative amount, so expenses are negative rows.
     Rule 2: else, the sheet has an entry type, so rows whose type contains 'exp'.
     Rule 3: else, rows whose category is not exactly an income word.
@@ -108,7 +110,7 @@ def detect_expenses(cleaned: DataFrame, words: Sequence[str] = PLAN_INCOME_WORDS
     rows = cleaned.select(
         "*",
         (F.col("amount") < 0).alias("_neg"),
-        F.col("entry_type").isNotNull().alias("_typed"),
+        F.expr(typed).alias("_typed"),
         typ.contains("exp").alias("_exp"),
         (~cat.isin(*words)).alias("_not_income"),
         (~_contains_any(cat, words)).alias("_no_income_word"))
@@ -251,6 +253,19 @@ def account_month_plan(marked: DataFrame, targets: DataFrame) -> DataFrame:
     return allocate(current_spend(marked, keys), targets, keys)
 
 
+def predicted_category_plan(scored: DataFrame, targets: DataFrame) -> DataFrame:
+    """Plan rows per account, month and predicted category, from scored statement lines instead of typed sheets.
+
+    Expense lines are chosen file by file, as for sheets, with the line's direction as its entry type.
+    """
+    entries = with_budget_category(scored).select(
+        "upload_id", "account_id", F.trunc(F.to_date("txn_ts"), "month").alias("month_start"), "category", "amount",
+        F.col("direction").alias("entry_type"), "has_direction_field")
+    marked = detect_expenses(entries, sheet=("upload_id",), typed="has_direction_field")
+    keys = ("account_id", "month_start")
+    return allocate(current_spend(marked, keys), targets, keys).withColumnRenamed("category", "predicted_category")
+
+
 def budget_vs_actual(marked: DataFrame, plan: DataFrame) -> DataFrame:
     """Each month's recommended spending per category beside what was spent the month after.
 

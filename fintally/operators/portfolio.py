@@ -19,6 +19,8 @@ LOT_COLUMNS = ("lot_id", "account_id", "asset_name", "category", "amount_investe
                "current_value", "date_invested", "risk_level", "valued_at")
 REQUIRED_LOT_COLUMNS = ("asset_name", "category", "amount_invested", "current_value", "date_invested")
 MONEY_TOTAL = "decimal(28,2)"
+#: Steps of the search for a yearly return. It settles after some ten; purchases of one day and many years at once take more.
+ROOT_STEPS = 60
 
 
 def require_lot_columns(df: DataFrame) -> None:
@@ -111,19 +113,64 @@ def holdings_by_asset(latest: DataFrame, by: Sequence[str] = ("account_id",)) ->
     return totals.withColumn("net_profit", F.col("total_value") - F.col("total_invested"))
 
 
+def growth_rate(flows: Column, worth: Column) -> Column:
+    """The yearly rate at which costs grow to ``worth``: the root of sum(cost * (1 + rate)^years) = worth.
+
+    ``flows`` is an array of ``years`` (above 0) and ``cost`` (above 0). With x = log(1 + rate), the
+    logarithm of the sum is convex and rises with x. So Newton's steps from a point that is too high go down to the
+    root and never past it. Null when ``worth`` is 0 or the rate exceeds the range of a double.
+    """
+    years = F.transform(flows, lambda f: f["years"])
+    growth = F.log(worth / F.aggregate(flows, F.lit(0.0), lambda total, f: total + f["cost"]))
+    start = F.greatest(growth / F.array_min(years), growth / F.array_max(years))
+    first = F.struct(start.alias("x"), F.array_min(years).alias("least"), F.array_max(years).alias("most"))
+
+    def step(at: Column, _: Column) -> Column:
+        x = at["x"]
+        largest = F.greatest(x * at["least"], x * at["most"])  # taken out of the powers, which could overflow
+        nothing = F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("slope"))
+
+        def add(total: Column, f: Column) -> Column:
+            part = f["cost"] / worth * F.exp(x * f["years"] - largest)
+            return F.struct((total["sum"] + part).alias("sum"), (total["slope"] + part * f["years"]).alias("slope"))
+
+        lower = F.aggregate(flows, nothing, add, lambda t: x - (F.log(t["sum"]) + largest) * t["sum"] / t["slope"])
+        return F.struct(lower.alias("x"), at["least"].alias("least"), at["most"].alias("most"))
+
+    rate = F.aggregate(F.sequence(F.lit(1), F.lit(ROOT_STEPS)), first, step, lambda at: F.expm1(at["x"]))
+    return F.when((worth > 0) & (F.abs(rate) < F.lit(float("inf"))), rate)
+
+
+def annualized_return(latest: DataFrame) -> DataFrame:
+    """Each account's yearly rate of return, with every lot's cost growing from the day it was bought.
+
+    Counts lots with a cost, a value and a purchase day before the account's last valuation. Lots bought on one day are
+    added up first, so an account's list is no longer than the calendar. An account without such lots, or that lost all, has no rate.
+    """
+    accounts = latest.groupBy("account_id").agg(F.to_date(F.max("valued_at")).alias("as_of"))
+    days = F.date_diff("as_of", "date_invested")
+    flows = (latest.join(accounts, "account_id").filter((F.col("amount_invested") > 0) & (F.col("current_value") >= 0) & (days > 0))
+             .groupBy("account_id", (days / 365).alias("years")).agg(
+                 F.sum("amount_invested").cast("double").alias("cost"), F.sum("current_value").alias("worth"), F.count(F.lit(1)).alias("lots"))
+             .groupBy("account_id").agg(F.array_sort(F.collect_list(F.struct("years", "cost"))).alias("flows"),
+                                        F.sum("worth").cast("double").alias("worth"), F.sum("lots").alias("lots")))
+    percent = F.lit(100.0) * growth_rate(F.col("flows"), F.col("worth"))
+    return accounts.join(flows, "account_id", "left").select(
+        "account_id", "as_of", F.coalesce("lots", F.lit(0).cast("long")).alias("lots"),
+        F.when(percent < F.lit(float("inf")), percent).alias("annual_return_pct"))
+
+
 def month(ts: Column) -> Column:
     """First day of the timestamp's calendar month."""
     return F.trunc(F.to_date(ts), "month")
 
 
-def value_history(holdings: DataFrame) -> DataFrame:
-    """Month-end portfolio value per account from each lot's latest valuation known by then.
+def value_changes(holdings: DataFrame) -> DataFrame:
+    """``account_id, month, dv, dl``: by how much the value and the number of known lots change in each month.
 
     Each valuation is the lot's state from its month up to (not including)
     the month of the lot's next valuation. That becomes a +value/-value
-    change at those two months; changes are summed per account and month and
-    accumulated over a gap-free month sequence. The work per account is
-    bounded by its number of months, not its number of lots.
+    change at those two months.
     """
     w = Window.partitionBy("lot_id").orderBy("valued_at")
     rows = holdings.select(
@@ -134,8 +181,17 @@ def value_history(holdings: DataFrame) -> DataFrame:
                          F.col("v").alias("dv"), F.lit(1).alias("dl"))
     ends = rows.filter(F.col("next_at").isNotNull()).select(
         "account_id", month(F.col("next_at")).alias("month"), (-F.col("v")).alias("dv"), F.lit(-1).alias("dl"))
-    changes = starts.unionByName(ends).groupBy("account_id", "month").agg(
+    return starts.unionByName(ends).groupBy("account_id", "month").agg(
         F.sum("dv").alias("dv"), F.sum("dl").alias("dl"))
+
+
+def value_history(holdings: DataFrame) -> DataFrame:
+    """Month-end portfolio value per account from each lot's latest valuation known by then.
+
+    Changes are accumulated over a gap-free month sequence. The work per account is
+    bounded by its number of months, not its number of lots.
+    """
+    changes = value_changes(holdings)
     spans = holdings.groupBy("account_id").agg(
         month(F.min("valued_at")).alias("first"), month(F.max("valued_at")).alias("last"))
     months = spans.select("account_id", F.explode(

@@ -139,7 +139,8 @@ def role_cells(cells: Column) -> list[Column]:
     texts = [F.try_element_at(cells, F.col(f"{name}_field")).alias(f"{name}_text")
              for name in ("date", "amount", "description", *[name for name, _ in EXTRA_COLUMNS])]
     return [*texts, F.col("amount_field").isNotNull().alias("has_amount_field"),
-            F.col("category_field").isNotNull().alias("has_category_field")]
+            F.col("category_field").isNotNull().alias("has_category_field"),
+            F.col("direction_field").isNotNull().alias("has_direction_field")]
 
 
 def current_lines(lines: DataFrame) -> DataFrame:
@@ -197,7 +198,7 @@ def normalize(accepted: DataFrame) -> DataFrame:
         F.month("txn_ts").alias("month"),
         F.year("txn_ts").alias("year"),
         *[missing_as_null(F.col(f"{name}_text")).alias(name) for name, _ in EXTRA_COLUMNS],
-        "has_category_field",
+        "has_category_field", "has_direction_field",
     )
 
 

@@ -72,3 +72,21 @@ def row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[Column], out:
     inside = Window.partitionBy(*by, "_range").orderBy(*order)
     numbered = _with_offsets(ranged, by, F.count(F.lit(1)), F.row_number().over(inside))
     return numbered.select(*df.columns, (F.col("_local") + F.coalesce("_before", F.lit(0))).alias(out))
+
+
+def exact_median(df: DataFrame, by: Sequence[str], value: str, rows: str) -> DataFrame:
+    """``by, median, rows``: the middle of the decimals ``value``, or the mean of the two middle ones.
+
+    ``df`` has one row for each different value of a group, which stands for as many equal ones as column ``rows`` says.
+    A large group is spread over many tasks.
+    """
+    upto = running_sum(df.select(*by, value, rows), by, [F.col(value)], F.col(rows), "_upto")
+    upto = upto.withColumnRenamed(rows, "_rows")
+    sizes = df.groupBy(*by).agg(F.sum(rows).alias("rows"))
+
+    def holds(place: str) -> Column:
+        return F.expr(f"_upto - _rows < {place} AND {place} <= _upto").cast("int")
+
+    middle = upto.join(sizes, list(by)).withColumn("_halves", holds("(rows + 1) div 2") + holds("rows div 2 + 1")).filter("_halves > 0")
+    half = F.col(value) * F.lit("0.5").cast("decimal(2,1)") * F.col("_halves").cast("decimal(1,0)")
+    return middle.groupBy(*by, "rows").agg(F.sum(half).alias("median")).select(*by, "median", "rows")

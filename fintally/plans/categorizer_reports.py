@@ -18,7 +18,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fintally.operators import categorizer, spending
+from fintally.operators import budget, categorizer, spending
 from fintally.plans.statement_reports import labelled_lines
 from fintally.sources.tables import ACCOUNTS, STATEMENT_LINES, STATEMENT_UPLOADS, read_table
 from fintally.session import checkpoint_root, ensure_checkpoint_dir, reliable_checkpoint
@@ -67,9 +67,9 @@ def saved_model_paths(spark: SparkSession, folder: str, **params) -> list[str]:
     return sorted({r.f.rsplit(f"/{FINISHED}/", 1)[0] for r in files})
 
 
-FRAME_COLUMNS = ("line_id", "account_id", "txn_ts", "description", "description_clean", "amount", "amount_abs",
+FRAME_COLUMNS = ("line_id", "upload_id", "account_id", "txn_ts", "description", "description_clean", "amount", "amount_abs",
                  "merchant", "keyword_category", "category", "has_category_field", "day_of_week", "mode",
-                 "sub_category", "direction")
+                 "sub_category", "direction", "has_direction_field")
 
 
 def training_frame(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,6 +184,12 @@ def categorize_statements(spark: SparkSession, folder: str) -> DataFrame:
         "keyword_category", "predicted_category")
 
 
+def predicted_category_budget_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly budget of every account from its bank statements, by predicted category."""
+    targets = budget.budget_targets(read_table(spark, folder, ACCOUNTS))
+    return budget.predicted_category_plan(scored_lines(spark, folder), targets)
+
+
 def category_model_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Where and when the model and the keyword rules disagree, to tell when to train again."""
     return spending.category_drift(scored_lines(spark, folder), read_table(spark, folder, ACCOUNTS))

@@ -44,6 +44,11 @@ def portfolio_value_history(spark: SparkSession, folder: str) -> DataFrame:
     return portfolio.value_history(read_table(spark, folder, HOLDINGS))
 
 
+def annualized_portfolio_return(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly rate of return of every account's portfolio, by when its lots were bought."""
+    return portfolio.annualized_return(_latest(spark, folder))
+
+
 def portfolio_analyzer_report(spark: SparkSession, folder: str) -> DataFrame:
     """Totals, net return and best and worst lots per account, from the latest valuations."""
     latest = _latest(spark, folder)

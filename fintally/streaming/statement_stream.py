@@ -22,7 +22,7 @@ from fintally.session import checkpoint_root
 from fintally.sources.tables import STATEMENT_LINES, STATEMENT_UPLOADS, read_table, table_stream_path
 from fintally.streaming.upsert import append_batch, read_latest
 
-STATE_FORMAT = "3"
+STATE_FORMAT = "4"
 
 DELIVERIES = "deliveries"
 LABELLED = "labelled"
