@@ -3,8 +3,10 @@
 import hashlib
 import itertools
 import os
+import math
 import random
 import re
+from collections import defaultdict
 import zlib
 
 import numpy as np
@@ -296,3 +298,39 @@ def test_language_model_spells_unseen_words(spark):
     assert sum(10 ** scores[1000 + k] for k in range(len(unseen))) < 0.01
     assert scores[1300] > scores[1301] + 3
     assert scores[1302] < -800
+
+
+def test_language_model_tree_against_brute_force(spark):
+    """Every string's probability from counts of all contexts in plain Python; made-up texts, some empty or repeated."""
+    from pyspark.sql import functions as F
+
+    rng = random.Random(3)
+    rows = [(" ".join(rng.choices(["an", "ant", "and", "hand", "a"], k=rng.randint(0, 12))), k % 4 > 0) for k in range(60)] + [(None, True)]
+    depth = suffix_tree_lm.DEPTH
+    counts, strings = defaultdict(lambda: defaultdict(int)), set()
+    for text, trains in rows:
+        padded = "\n" * depth + (text or "") + "\n"
+        for end in range(depth, len(padded)):
+            strings.add(padded[end - depth:end + 1])
+            for length in range(depth + 1):
+                counts[padded[end - length:end]][padded[end]] += trains
+
+    def probability(context, symbol):
+        base = (lambda s: probability(context[1:], s)) if context else (lambda s: 1 / 256)
+        after = {s: n for s, n in counts[context].items() if n}
+        size = sum(after.values())
+        gain = sum(n * math.log(n / size / base(s)) for s, n in after.items())
+        if context and (size < suffix_tree_lm.LEAST_COUNT or gain <= 0.5 * len(after) * math.log(size)):
+            return base(symbol)
+        return (after.get(symbol, 0) + len(after) * base(symbol)) / (size + len(after))
+
+    table = spark.createDataFrame(rows, "text string, trains boolean")
+    found = {r.gram: r.p for r in suffix_tree_lm.gram_probabilities(suffix_tree_lm.count_grams(table)).collect()}
+    assert found == pytest.approx({int.from_bytes(s.encode()): probability(s[:-1], s[-1]) for s in strings}, rel=1e-9)
+
+    # Small tables, repeated and missing ids give every row the score it has alone.
+    documents = table.select(F.lit(None).cast("long").alias("doc_id"), "text", "trains").unionByName(
+        table.select(F.lit(1).alias("doc_id"), "text", "trains"))
+    whole, parts = ([r.score for r in suffix_tree_lm.score_texts(documents, F.col("trains"), table_grams=n).orderBy("score").collect()]
+                    for n in (10**6, 100))
+    assert whole == pytest.approx(parts, abs=1e-4) and whole[::2] == pytest.approx(whole[1::2])
