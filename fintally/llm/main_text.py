@@ -23,6 +23,10 @@ HIDDEN = {"head", "script", "style", "noscript", "template", "svg", "math", "ifr
 BOILERPLATE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "textarea", "fieldset"}
 CONTENT = {"article", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements of a page's head. Any other one ends it, also without an end tag.
+IN_HEAD = {"title", "meta", "link", "script", "style", "base", "noscript", "template"}
+#: Elements that hold a piece of running text. Their names say less than those of the parts around them.
+PIECES = {"p", "li", "dt", "dd", "td", "th", "pre", "blockquote", "figcaption"} | HEADINGS
 #: Words of class, id and role that name a part of a page which isn't the article.
 BOILERPLATE_WORDS = set("""
     ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies
@@ -35,9 +39,10 @@ INLINE = set("""
     a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small
     span strike strong sub sup time tt u var wbr""".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: An open element that ends when one of these starts.
-CLOSED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"},
-             "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
+#: Open elements that end when one of these starts, with all inside them, unless a list or table lies between.
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"},
+        "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
+LISTS = {"ul", "ol", "dl", "menu", "select", "table", "tr"}
 _WORD = re.compile(r"[a-z]+")
 
 
@@ -49,8 +54,8 @@ class Blocks(HTMLParser):
         self.texts: list[str] = []
         self.costs: list[float] = []
         self.parents: list[int] = []
-        # Open elements: tag, standing (-1 boilerplate, 0 unknown, 1 content), hidden, number.
-        self.open: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]
+        # Open elements: tag, standing (-1 boilerplate, -0.5 perhaps, 0 unknown, 1 content), hidden, number.
+        self.open: list[tuple[str, float, bool, int]] = [("", 0, False, 0)]
         self.elements = 0
         self.parts: list[str] = []
         self.linked = self.links = 0
@@ -58,16 +63,17 @@ class Blocks(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, standing, _, number = next(e for e in reversed(self.open) if e[0] not in INLINE)
+            standing = next(e for e in reversed(self.open) if e[0] not in INLINE)[1]
             cost = 4.0 * standing + min(len(text) / 80, 2.0) - 0.7 - 3.0 * min(self.linked / len(text), 1.0)
             cost += 0.6 * any(e[0] in HEADINGS for e in self.open[-3:])
             self.texts.append(text)
-            self.costs.append(cost if standing >= 0 else min(cost, -4.0))
-            self.parents.append(number)
+            self.costs.append(cost if standing > -1 else min(cost, -4.0))
+            # The paragraphs of one part of the page are neighbours in its tree.
+            self.parents.append(next(e[3] for e in reversed(self.open) if e[0] not in INLINE and e[0] not in PIECES))
         self.parts, self.linked = [], 0
 
-    def standing(self, tag: str, attributes: list[tuple[str, str | None]], around: int) -> int:
-        if around < 0 or tag in BOILERPLATE:
+    def standing(self, tag: str, attributes: list[tuple[str, str | None]], around: float) -> float:
+        if around == -1 or tag in BOILERPLATE:
             return -1
         if tag in CONTENT:
             return 1
@@ -76,15 +82,27 @@ class Blocks(HTMLParser):
         names = " ".join(v for k, v in attributes if k in ("class", "id", "role") and v).lower().split()
         words = {w for n in names if not n.startswith(("has-", "with-", "no-")) for w in _WORD.findall(n)}
         if tag not in ("html", "body") and tag not in INLINE and words & BOILERPLATE_WORDS and not words & CONTENT_WORDS:
-            return -1
+            return min(around, -0.5) if tag in PIECES else -1
         return 1 if words & CONTENT_WORDS and tag != "body" else around
 
+    def end_before(self, tag: str) -> None:
+        """Close the elements that the start of another one ends."""
+        if self.open[-1][0] == "p" or (self.open[-1][0] == "head" and tag not in IN_HEAD):
+            self.close_from(len(self.open) - 1)
+        for k in range(len(self.open) - 1, 0, -1):
+            if self.open[k][0] in ENDS.get(tag, ()):
+                self.close_from(k)
+            elif self.open[k][0] in LISTS:
+                break
+
+    def close_from(self, k: int) -> None:
+        self.links -= sum(e[0] == "a" for e in self.open[k:])
+        del self.open[k:]
+
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.flush()
-            closing = CLOSED_BY.get(self.open[-1][0], ())
-            if closing is None or tag in closing:
-                self.open.pop()
+            self.end_before(tag)
         if tag == "br":
             self.parts.append(" ")
         if tag in VOID:
@@ -100,8 +118,7 @@ class Blocks(HTMLParser):
             self.flush()
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k][0] == tag:
-                self.links -= sum(e[0] == "a" for e in self.open[k:])
-                del self.open[k:]
+                self.close_from(k)
                 break
             if tag in INLINE and self.open[k][0] not in INLINE:
                 break

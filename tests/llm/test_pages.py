@@ -18,6 +18,20 @@ def test_article_only():
     assert extract_main_text(PAGE) == "A title\nHello world, this is a text.\nShort.\nNext & last line"
 
 
+def test_end_tags_may_be_missing():
+    article = "The text of an article that is long enough to be told from a menu. " * 3
+    assert extract_main_text(f"<html><head><title>T</title><body><p>{article}") == article.strip()
+    items = f'<div><ul><li class="share"><p>Share<li>{article}<li>{article}</ul><p>{article}</div>'
+    assert extract_main_text(items) == "\n".join([article.strip()] * 3)
+
+
+def test_neighbours_decide_on_doubtful_blocks():
+    article = "A paragraph of the article that surrounds the doubtful one. " * 4
+    doubtful = '<p class="related-work">Other people have looked at this before us, in ways that differ a little from ours. </p>'
+    assert "Other people" in extract_main_text(f"<div><p>{article}</p>{doubtful}<p>{article}</p></div>")
+    assert "Other people" not in extract_main_text(f"<div>{doubtful}</div><div><p>{article}</p></div>")
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = random.Random(2)
     for _ in range(200):
