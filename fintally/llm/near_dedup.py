@@ -172,15 +172,19 @@ def _value_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=["key", "doc_id", "family", "short"])
 
 
-def in_blocks(rows: DataFrame, weight: Column) -> DataFrame:
-    """``rows`` (``key, doc_id``, ...) with a ``block``: any two rows of a key share one, and none grows with its key."""
+def in_blocks(rows: DataFrame, weight: Column, family: str) -> DataFrame:
+    """``rows`` (``key, doc_id``, ...) with a ``block``: any two rows of a key share one, and none grows with its key.
+
+    A large key whose rows are all of one ``family`` has nothing left to join and is left out.
+    """
     parts = F.ceil(F.sum(weight) / BLOCK_ROWS).cast("int")
-    large = rows.groupBy("key").agg(parts.alias("parts")).filter("parts > 1")
-    dealt = rows.join(F.broadcast(large), "key", "left").withColumn("part", F.expr("int(pmod(xxhash64(doc_id), coalesce(parts, 1)))"))
+    large = rows.groupBy("key").agg(parts.alias("parts"), (F.min(family) != F.max(family)).alias("apart")).filter("parts > 1")
+    # Written first, so that Spark knows its size and broadcasts it only if it is small.
+    dealt = rows.join(stored(large, "large-keys"), "key", "left").filter("parts IS NULL OR apart").withColumn("part", F.expr("int(pmod(xxhash64(doc_id), coalesce(parts, 1)))"))
     others = F.expr("if(parts > 1, filter(sequence(0, parts - 1), p -> p != part), array(0))")
     return (dealt.withColumn("other", F.explode(others))
             .withColumn("block", F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")))
-            .drop("key", "parts", "part", "other"))
+            .drop("key", "parts", "apart", "part", "other"))
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -281,12 +285,12 @@ def _crowded_pairs(nodes: DataFrame, families: DataFrame, id_type: str) -> DataF
     """Likely pairs that join two families, among documents in regions with more rows than the neighbours looked at."""
     regions = nodes.select("doc_id", "signature").mapInArrow(_regions, f"region long, doc_id {id_type}")
     crowded = regions.groupBy("region").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > NEIGHBOURS + 1).select("region")
-    some = regions.join(F.broadcast(crowded), "region", "left_semi").select("doc_id").distinct()
+    some = regions.join(stored(crowded, "crowded-regions"), "region", "left_semi").select("doc_id").distinct()
     rows = (nodes.select("doc_id", "signature").join(some, "doc_id", "left_semi")
             .join(families.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
             .select("doc_id", "signature", F.xxhash64(F.coalesce("component", "doc_id")).alias("family"))
             .mapInArrow(_value_rows, f"key long, doc_id {id_type}, family long, short binary"))
-    return in_blocks(rows, F.lit(1)).repartition("block").sortWithinPartitions("block").mapInArrow(_alike, f"a {id_type}, b {id_type}")
+    return in_blocks(rows, F.lit(1), "family").repartition("block").sortWithinPartitions("block").mapInArrow(_alike, f"a {id_type}, b {id_type}")
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -332,7 +336,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
              .filter("apart AND pairs_left").select("key"))
     rows = (members.drop("pairs").join(apart, "key", "left_semi")
             .join(sketches.select("doc_id", "n_shingles").dropDuplicates(["doc_id"]), "doc_id"))
-    dealt = in_blocks(rows, 1 + F.col("n_shingles") / ROW_SHINGLES).select("block", "doc_id", "joined")
+    dealt = in_blocks(rows, 1 + F.col("n_shingles") / ROW_SHINGLES, "joined").select("block", "doc_id", "joined")
     more = stored(dealt.join(texts.withColumnRenamed("id", "doc_id"), "doc_id")
                   .groupBy("block").applyInArrow(_compare_all, f"a {id_type}, b {id_type}"), "links")
     if not more.isEmpty():
