@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from fintally.llm.storage import stored
 from fintally.llm.text_arrays import LOWER, NOT_SPACE, Words, blocks, mix, split_words
 
-DEPTH = 6
+DEPTH = 5
 LEAST_COUNT = 4
 #: Strings that are looked up in one pass over the texts, some 20 bytes each.
 TABLE_GRAMS = 16_000_000
