@@ -34,8 +34,8 @@ SIZE_STEP = 16
 #: Counts of a size in a task (12 bytes each) that may be broadcast; with more, pieces are shuffled to them.
 BROADCAST_COUNTS = 4_000_000
 #: Memory for remembered words in each Python worker, and what an entry takes beside its ids.
-CACHE_BYTES = 128 << 20
-ENTRY_BYTES = 150
+CACHE_BYTES = 64 << 20
+ENTRY_BYTES = 200
 
 
 class SpelledLetters(dict):
@@ -147,7 +147,7 @@ def cut_documents(documents: DataFrame, tokenizer_path: str, id_col: str, text_c
         part, seen = TaskContext.get().partitionId(), np.zeros(sequence_tokens // SIZE_STEP + 2, np.int64)
         end = np.array([end_token], "<u4").tobytes()
         for batch in batches:
-            for row, data, offsets in blocks(batch["text"], 4 << 20):
+            for row, data, offsets in blocks(batch["text"]):
                 owners, starts, lengths, totals, ids = [], [], [], [], []
                 encoded, first = words.encode(data, offsets)
                 encoded, first = encoded.tobytes(), (4 * first).tolist()
