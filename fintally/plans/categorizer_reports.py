@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import os
 import time
 import uuid
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 
 from fintally.operators import budget, categorizer, spending
 from fintally.plans.statement_reports import labelled_lines
+from fintally.sources.csv import write_csv
 from fintally.sources.tables import ACCOUNTS, STATEMENT_LINES, STATEMENT_UPLOADS, read_table
 from fintally.session import checkpoint_root, ensure_checkpoint_dir, reliable_checkpoint
 
+log = logging.getLogger(__name__)
 
 # Bumped whenever the model's stages change, so older saved models are not reused.
 MODEL_FORMAT = "5"
@@ -169,9 +172,16 @@ def scored_lines(spark: SparkSession, folder: str, model: PipelineModel | None =
 
 
 def predict_categories(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Every line's predicted category, by the model at ``model_path`` or else one trained on these tables."""
-    return scored_lines(spark, folder, load_or_train(spark, folder, model_path)).select(
-        "line_id", "account_id", "txn_ts", "description", "amount", "predicted_category")
+    """Every line's predicted category, by the model at ``model_path`` or else one trained on these tables.
+
+    The rows are also written as CSV, to a new folder under ``predictions/`` in the checkpoint folder that the log names.
+    """
+    scored = reliable_checkpoint(scored_lines(spark, folder, load_or_train(spark, folder, model_path)).select(
+        "line_id", "account_id", "txn_ts", "description", "amount", "predicted_category"))
+    path = os.path.join(checkpoint_root(spark), "predictions", uuid.uuid4().hex)
+    write_csv(scored, path)
+    log.warning("predicted categories written to %s", path)
+    return scored
 
 
 def spend_by_predicted_category(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,6 +95,8 @@ def test_expense_and_portfolio_csv(spark, tmp_path):
     df = read_expense_sheet(spark, str(sheet))
     assert df.columns == ["category", "amount", "income/expense"]
     assert [r.amount for r in df.collect()] == ["1,200.50", "50000"]
+    sheet.write_text('Category,Amount\n"Food\nand drink",12\nRent,900\n')
+    assert [tuple(r) for r in read_expense_sheet(spark, str(sheet)).collect()] == [("Food\nand drink", "12"), ("Rent", "900")]
     bad = tmp_path / "bad.csv"
     bad.write_text("Category,Value\nFood,1\n")
     try:
