@@ -30,7 +30,7 @@ from fintally.llm.storage import stored
 from fintally.llm.text_arrays import LOWER, NOT_SPACE, Words, blocks, mix, split_words
 
 DEPTH = 5
-LEAST_COUNT = 4
+LEAST_COUNT = 1
 #: Strings that are looked up in one pass over the texts, some 20 bytes each.
 TABLE_GRAMS = 16_000_000
 SPACE, END = 0x20, 0x0A
