@@ -3,7 +3,8 @@
 Documents are tokenised once and cut where they exceed a sequence. The pieces'
 lengths, rounded up to a few hundred sizes, give a histogram. A linear program over
 patterns (sets of sizes that fit one sequence) covers it with as few sequences
-as it can; new patterns come from a knapsack priced with the program's duals. The
+as it can; new patterns come from a knapsack priced with the program's duals. Where they
+leave much room, the emptiest sequences' pieces are cut to fill the gaps of the others. The
 rounded patterns are then dealt to the pieces by their rank within their size.
 """
 
@@ -17,7 +18,6 @@ from typing import NamedTuple
 from unicodedata import is_normalized
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -31,6 +31,9 @@ SEQUENCE_TOKENS = 4096
 END_TOKEN = 2
 #: Tokens that separate one size from the next.
 SIZE_STEP = 16
+#: Share of padding from which pieces are cut to avoid it, and the smallest gap, in steps, that is worth a cut.
+MOST_PADDING = 0.02
+LEAST_GAP = 4
 #: Counts of a size in a task (12 bytes each) that may be broadcast; with more, pieces are shuffled to them.
 BROADCAST_COUNTS = 4_000_000
 #: Memory for remembered words in each Python worker, and what an entry takes beside its ids.
@@ -249,6 +252,118 @@ def solve_patterns(sizes: np.ndarray, counts: np.ndarray, room: int, gap: float
     return np.array([*patterns, *filled]).reshape(-1, len(sizes)), np.concatenate([times, np.ones(len(filled), np.int64)])
 
 
+class Cut(NamedTuple):
+    """Pieces of one size to cut into pieces of others."""
+
+    size: int
+    into: tuple[int, ...]
+    times: int
+
+
+def choose_cuts(counts: dict[int, int], sizes: np.ndarray, patterns: np.ndarray, times: np.ndarray, room: int) -> list[Cut]:
+    """Cuts that let the pieces of the emptiest sequences fill the gaps of the others."""
+    uncut = dict(counts)
+    free = room - patterns @ sizes
+    order = np.argsort(-free, kind="stable")
+    gaps = np.bincount(free, times, room + 1).astype(np.int64)
+    gaps[:LEAST_GAP] = 0
+    space = int(gaps @ np.arange(room + 1))
+    cuts = []
+    for j in order.tolist():
+        filled, gap = int(room - free[j]), int(free[j])
+        # Each sequence that is given up takes its own gap away and needs as much of the others' as it holds.
+        given_up = min(int(times[j]), int(gaps[gap]), space // room)
+        if gap < LEAST_GAP:
+            break
+        if given_up <= 0:
+            continue
+        gaps[gap] -= given_up
+        space -= given_up * (gap + filled)
+        for k in np.flatnonzero(patterns[j]).tolist():
+            size = int(sizes[k])
+            left = min(int(patterns[j, k]) * given_up, uncut[size])  # patterns may have room for more than there are
+            uncut[size] -= left
+            while left:
+                into, used, rest = [], np.zeros_like(gaps), size
+                while rest:
+                    open_gaps = np.flatnonzero(gaps > used)
+                    if not len(open_gaps):
+                        return cuts
+                    # A gap that takes all of the rest, or else the largest one.
+                    at = int(open_gaps[min(np.searchsorted(open_gaps, rest), len(open_gaps) - 1)])
+                    used[at] += 1
+                    into.append(min(at, rest))
+                    rest -= into[-1]
+                some = min(left, int((gaps[used > 0] // used[used > 0]).min()))
+                gaps -= some * used
+                if at - into[-1] >= LEAST_GAP:
+                    gaps[at - into[-1]] += some
+                left -= some
+                if len(into) > 1:
+                    cuts.append(Cut(size, tuple(into), some))
+    return cuts
+
+
+class Pieces(NamedTuple):
+    """What the cuts make of each piece, told by its size and rank.
+
+    ``starts`` has for each size the ranks at which its next cut begins, the last one being where uncut pieces begin.
+    ``made`` has for each of its cuts the new pieces' sizes and the rank of the first one.
+    """
+
+    starts: dict[int, np.ndarray]
+    made: dict[int, list[list[tuple[int, int]]]]
+
+    def cut(self, size: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For each new piece: the row it comes from, the steps before it there, its size and its rank."""
+        found = []
+        for s in np.unique(size).tolist():
+            rows = np.flatnonzero(size == s)
+            starts = self.starts.get(s, np.zeros(1, np.int64))
+            which = np.searchsorted(starts, rank[rows], "right") - 1
+            for w in np.unique(which).tolist():
+                some, before = rows[which == w], 0
+                for into, first in self.made[s][w] if w < len(starts) - 1 else [(s, 0)]:
+                    found.append((some, np.full(len(some), before), np.full(len(some), into), rank[some] - starts[w] + first))
+                    before += into
+        if not found:
+            return (np.zeros(0, np.int64),) * 4
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def apply_cuts(counts: dict[int, int], cuts: list[Cut]) -> tuple[dict[int, int], Pieces]:
+    """How many pieces of each size there are after the cuts, and where each of them comes from."""
+    after = dict(counts)
+    for cut in cuts:
+        after[cut.size] -= cut.times
+    pieces = Pieces({}, {})
+    for size in {cut.size for cut in cuts}:
+        own = [cut for cut in cuts if cut.size == size]
+        pieces.starts[size] = np.cumsum([0, *(cut.times for cut in own)])
+        pieces.made[size] = []
+        for cut in own:
+            made = []
+            for into in cut.into:
+                made.append((into, after.get(into, 0)))
+                after[into] = after.get(into, 0) + cut.times
+            pieces.made[size].append(made)
+    return {size: n for size, n in after.items() if n}, pieces
+
+
+def plan_sequences(counts: dict[int, int], room: int) -> tuple[Pieces, Layout]:
+    """Which pieces to cut, and the sequence of each, for ``counts`` pieces of each size."""
+    def solve(counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        sizes, wanted = np.array(sorted(counts.items()), np.int64).reshape(-1, 2).T
+        return sizes, *solve_patterns(sizes, wanted, room)
+
+    best, pieces = solve(counts), Pieces({}, {})
+    if sum(s * n for s, n in counts.items()) < (1 - MOST_PADDING) * room * best[2].sum():
+        after, cut = apply_cuts(counts, choose_cuts(counts, *best, room))
+        if (again := solve(after))[2].sum() < best[2].sum():
+            best, pieces = again, cut
+    return pieces, lay_out(*best)
+
+
 class Layout(NamedTuple):
     """For each size: ranks at which its next pattern begins, that pattern's first sequence and its pieces of the size."""
 
@@ -273,27 +388,31 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, id_col: str = "doc
 
     Each document is its token ids and ``end_token``; a null text is just that. ``ids`` are
     a piece's tokens as little-endian unsigned 32-bit integers and ``offset`` its place in
-    the sequence, gapless from 0. Only documents longer than a sequence are cut. Rows that
+    the sequence, gapless from 0. Documents are cut where they exceed a sequence, and
+    where that saves padding if over ``MOST_PADDING`` of all sequences would be padding. Rows that
     repeat are packed each for itself. ``sequence_tokens`` must be a multiple of ``SIZE_STEP``.
     The driver sees one count for each size and nothing that grows with the documents.
     """
     pieces = stored(cut_documents(documents, tokenizer_path, id_col, text_col, sequence_tokens, end_token), "pieces")
     counts = pieces.groupBy("part", "size").agg(F.count(F.lit(1)).alias("n"))
-    histogram = sorted((r["size"], r["n"]) for r in counts.groupBy("size").agg(F.sum("n").alias("n")).collect())
-    sizes, wanted = np.array(histogram, np.int64).reshape(-1, 2).T
-    layout = lay_out(sizes, *solve_patterns(sizes, wanted, sequence_tokens // SIZE_STEP))
-
-    @F.pandas_udf("sequence_id long, slot long")
-    def assign(size: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        size, rank = size.to_numpy(), rank.to_numpy()
-        sequence, slot = np.empty_like(rank), np.empty_like(rank)
-        for s in np.unique(size).tolist():
-            rows = np.flatnonzero(size == s)
-            k = np.searchsorted(layout.starts[s], rank[rows], "right") - 1
-            within = rank[rows] - layout.starts[s][k]
-            sequence[rows] = layout.sequences[s][k] + within // layout.pieces[s][k]
-            slot[rows] = within % layout.pieces[s][k]
-        return pd.DataFrame({"sequence_id": sequence, "slot": slot})
+    histogram = {r["size"]: r["n"] for r in counts.groupBy("size").agg(F.sum("n").alias("n")).collect()}
+    cuts, layout = plan_sequences(histogram, sequence_tokens // SIZE_STEP)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, before, size, rank = cuts.cut(batch["size"].to_numpy(), batch["rank"].to_numpy())
+            sequence, slot = np.empty_like(rank), np.empty_like(rank)
+            for s in np.unique(size).tolist():
+                some = np.flatnonzero(size == s)
+                k = np.searchsorted(layout.starts[s], rank[some], "right") - 1
+                within = rank[some] - layout.starts[s][k]
+                sequence[some] = layout.sequences[s][k] + within // layout.pieces[s][k]
+                slot[some] = within % layout.pieces[s][k]
+            length = np.minimum(SIZE_STEP * size, batch["length"].to_numpy()[rows] - SIZE_STEP * before)
+            columns = [SIZE_STEP * before, length, size, sequence, slot]
+            whole = batch.select(["doc_id", "start", "ids", "doc_tokens"]).take(pa.array(rows))
+            yield pa.RecordBatch.from_arrays([*whole.columns, *(pa.array(c.astype(np.int64)) for c in columns)],
+                                             names=[*whole.schema.names, "from", "length", "size", "sequence_id", "slot"])
 
     # Places within a task become ranks among all pieces of the size, by one short list for each task.
     earlier = Window.partitionBy("size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -301,9 +420,13 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, id_col: str = "doc
               .groupBy("part").agg(F.map_from_entries(F.collect_list(F.struct("size", "before"))).alias("before")))
     if counts.count() <= BROADCAST_COUNTS:
         before = F.broadcast(before)
-    placed = (pieces.join(before, "part")
-              .withColumn("at", assign("size", F.col("place") + F.col("before")[F.col("size")]))
-              .select("doc_id", "start", "length", "ids", "doc_tokens", "size", "at.*"))
+    ranked = pieces.join(before, "part").select(
+        "doc_id", "start", "length", "ids", "doc_tokens", F.col("size").cast("long").alias("size"),
+        (F.col("place") + F.col("before")[F.col("size")]).alias("rank"))
+    placed = ranked.mapInArrow(assign, f"doc_id {ranked.schema['doc_id'].dataType.simpleString()}, start long, ids binary, "
+                                       "doc_tokens long, from long, length long, size long, sequence_id long, slot long")
+    placed = placed.withColumn("start", F.col("start") + F.col("from")).withColumn(
+        "ids", F.substring("ids", (4 * F.col("from") + 1).cast("int"), (4 * F.col("length")).cast("int")))
     inside = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "slot").rowsBetween(Window.unboundedPreceding, 0)
     return placed.select("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id",
                          (F.sum("length").over(inside) - F.col("length")).alias("offset"))

@@ -226,6 +226,46 @@ def test_packing_round_trip(documents, texts, nothing, tokenizer_path):
     assert packing.pack_documents(nothing, tokenizer_path).count() == 0
 
 
+@pytest.mark.parametrize("least", [131, 171, 250])
+def test_long_documents_are_cut_to_save_padding(least):
+    rng, counts, room = np.random.default_rng(3), {}, 256
+    for size in rng.integers(least, room + 1, 20_000).tolist():
+        counts[size] = counts.get(size, 0) + 1
+    cuts, layout = packing.plan_sequences(counts, room)
+    sizes = np.repeat(list(counts), list(counts.values()))
+    ranks = np.concatenate([np.arange(n) for n in counts.values()])
+    rows, before, new_sizes, new_ranks = cuts.cut(sizes, ranks)
+    assert (np.bincount(rows, new_sizes) == sizes).all()
+    assert len(set(zip(rows.tolist(), before.tolist(), strict=True))) == len(rows)
+    assert len(set(zip(new_sizes.tolist(), new_ranks.tolist(), strict=True))) == len(rows)
+    sequences = []
+    for size, rank in zip(new_sizes.tolist(), new_ranks.tolist(), strict=True):
+        k = np.searchsorted(layout.starts[size], rank, "right") - 1
+        sequences.append(layout.sequences[size][k] + (rank - layout.starts[size][k]) // layout.pieces[size][k])
+    filled = np.bincount(sequences, new_sizes)
+    assert filled.max() <= room
+    assert sizes.sum() >= 0.97 * room * np.count_nonzero(filled)
+
+
+def test_cut_documents_keep_their_tokens(spark, tokenizer_path):
+    text = "river stone cloud lamp tree moss fern go " * 30
+    documents = spark.createDataFrame([(i, text[:900 + 7 * i]) for i in range(60)], "doc_id long, text string").repartition(4)
+    tokenizer = packing.Tokenizer.from_file(tokenizer_path)
+    lengths = [len(tokenizer.encode(r.text, add_special_tokens=False).ids) + 1 for r in documents.collect()]
+    room = 16 * math.ceil(max(lengths) / 16)
+    pieces = packing.pack_documents(documents, tokenizer_path, sequence_tokens=room).collect()
+    assert len(pieces) > 60
+    for row in documents.collect():
+        own = sorted((p for p in pieces if p.doc_id == row.doc_id), key=lambda p: p.start)
+        assert [p.start for p in own] == [sum(q.length for q in own[:k]) for k in range(len(own))]
+        ids = np.frombuffer(b"".join(p.ids for p in own), "<u4").tolist()
+        assert ids == [*tokenizer.encode(row.text, add_special_tokens=False).ids, packing.END_TOKEN]
+    for sequence in {p.sequence_id for p in pieces}:
+        inside = sorted((p for p in pieces if p.sequence_id == sequence), key=lambda p: p.offset)
+        assert [p.offset for p in inside] == [sum(q.length for q in inside[:k]) for k in range(len(inside))]
+        assert sum(p.length for p in inside) <= room
+
+
 def test_longest_match_counts(documents, texts, nothing, tokenizer_path):
     def greedy(word, pieces):
         count = 0
