@@ -19,7 +19,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fintally.operators import budget, categorizer, spending
+from fintally.operators import budget, categorizer, spending, statements
 from fintally.plans.statement_reports import labelled_lines
 from fintally.sources.csv import write_csv
 from fintally.sources.tables import ACCOUNTS, STATEMENT_LINES, STATEMENT_UPLOADS, read_table
@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 # Bumped whenever the model's stages change, so older saved models are not reused.
 MODEL_FORMAT = "5"
 FINISHED = "finished"
+# Files looked at to learn whether lines have descriptions at all.
+PROBED_FILES = 20
 
 
 def data_fingerprint(spark: SparkSession, folder: str, **params) -> str:
@@ -85,12 +87,29 @@ def training_frame(spark: SparkSession, folder: str) -> DataFrame:
     return categorizer.with_training_labels(lines)
 
 
+def has_descriptions(spark: SparkSession, folder: str) -> bool:
+    """Whether any line has a description: a look at a few files, and at all lines only if those have none."""
+    lines, uploads = read_table(spark, folder, STATEMENT_LINES), read_table(spark, folder, STATEMENT_UPLOADS)
+    roles = statements.resolve_roles(uploads)
+    few = [r.upload_id for r in roles.filter(F.col("status") == statements.STATUS_OK).select("upload_id").limit(PROBED_FILES).collect()]
+    probed = [(lines.filter(F.col("upload_id").isin(few)), roles.filter(F.col("upload_id").isin(few)))] if few else []
+    return any(categorizer.any_text(statements.normalize(statements.accepted_lines(*some)))
+               for some in [*probed, (lines, roles)])
+
+
+def labelled_frame(spark: SparkSession, folder: str, has_text: bool | None = None) -> DataFrame:
+    """The rows of ``training_frame`` for reports that read them once, so nothing is written first."""
+    if has_text is None:
+        has_text = has_descriptions(spark, folder)
+    return categorizer.with_training_labels(labelled_lines(spark, folder).select(*FRAME_COLUMNS), has_text)
+
+
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return training_frame(spark, folder).select("line_id", "label", "text")
+    return labelled_frame(spark, folder).select("line_id", "label", "text")
 
 
 def categorizer_inputs(spark: SparkSession, folder: str) -> DataFrame:
-    return categorizer.categorizer_inputs(training_frame(spark, folder))
+    return categorizer.categorizer_inputs(labelled_frame(spark, folder))
 
 
 def standardize_amounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,6 +226,7 @@ def category_model_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def keyword_label_report(spark: SparkSession, folder: str) -> DataFrame:
     """Agreement of keyword labels with users' own labels, per category."""
-    frame = training_frame(spark, folder).filter(F.col("has_category_field") & F.col("trains"))
+    frame = labelled_frame(spark, folder, has_text=True)  # the report doesn't use the text
+    frame = frame.filter(F.col("has_category_field") & F.col("trains"))
     return categorizer.classification_report(
         frame.select(F.col("label").alias("truth"), F.col("keyword_category").alias("prediction")))

@@ -7,6 +7,8 @@ import pytest
 
 from fintally.operators import categorizer_sql
 from fintally.plans import categorizer_reports as q
+from fintally.plans.statement_reports import resolve_statement_roles
+from fintally.sources.tables import read_table
 from tests.support import assert_same_rows, duck
 
 CASES = [
@@ -25,6 +27,17 @@ def test_matches_reference_sql(spark, data_root, scale, query, sql):
     assert_same_rows(query(spark, folder), duck(folder), sql)
 
 
+@pytest.mark.parametrize("query", [q.training_labels, q.categorizer_inputs])
+def test_files_without_descriptions_get_a_fallback_text(spark, data_root, tmp_path, query):
+    source, folder = os.path.join(data_root, "sf0.001"), str(tmp_path)
+    roles = resolve_statement_roles(spark, source).filter("description_field IS NULL").select("upload_id")
+    for name in ("statement_uploads", "statement_lines"):
+        table = read_table(spark, source, name).join(roles, "upload_id", "left_semi")
+        table.write.parquet(os.path.join(folder, f"{name}.parquet"))
+    result = query(spark, folder)
+    assert {r.text for r in result.select("text").distinct().collect()} == {"transaction"}
+
+
 def test_split_is_stratified_and_reproducible(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     first = q.stratified_split(spark, folder)
