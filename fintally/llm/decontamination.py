@@ -60,9 +60,14 @@ def sort_suffixes(text: np.ndarray) -> np.ndarray:
     while True:
         later = np.zeros_like(rank)
         later[:-width or None] = rank[width:]
-        order = np.argsort(key := rank * (int(rank.max()) + 1) + later, kind="stable")
-        rank[order] = np.concatenate([[0], np.cumsum(np.diff(key[order]) != 0)])
+        key = rank * (int(rank.max()) + 1) + later
         width *= 2
+        if width < longest and (int(key.max()) + 1) ** 2 < 1 << 63:
+            rank = key  # room for twice the width before anything is sorted
+            continue
+        order = np.argsort(key)
+        in_order = key[order]
+        rank[order] = np.concatenate([[0], np.cumsum(in_order[1:] != in_order[:-1])])
         if width >= longest or rank[order[-1]] == len(text) - 1:
             return order
 

@@ -61,18 +61,18 @@ def same_strings(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]
     Suffixes are in one class if they start with the same ``length`` codes, none of them 0.
     """
     suffixes = sort_suffixes(text)
-    last = text[suffixes - 1]
-    onward = np.empty(len(text), np.int64)
-    onward[np.argsort(last, kind="stable")] = np.arange(len(text))  # each row's place with one more byte in front
+    last = text[suffixes - 1].astype(np.uint16)  # numpy sorts numbers this short in linear time
+    onward = np.argsort(last, kind="stable")  # each row's place without its first byte
     first = text[suffixes]
     edge = np.concatenate([[True], (first[1:] != first[:-1]) | (first[1:] == 0)])
+    together = np.flatnonzero(~edge)  # rows in one interval with the row before
+    here, before = onward[together], onward[together - 1]
     for _ in range(1, length):
         # Rows stay together if they begin alike and were together without their first byte.
-        interval = np.empty(len(text), np.int32)
-        interval[onward] = np.cumsum(edge)
-        more = edge.copy()
-        more[1:] |= interval[1:] != interval[:-1]
-        edge = more
+        interval = np.cumsum(edge, dtype=np.int32)
+        stay = interval[here] == interval[before]
+        edge[together[~stay]] = True
+        together, here, before = together[stay], here[stay], before[stay]
     return suffixes, np.cumsum(edge) - 1
 
 

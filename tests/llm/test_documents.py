@@ -193,6 +193,21 @@ def test_near_duplicates_in_a_large_family(spark, monkeypatch):
     assert got == dict(enumerate(component.tolist()))
 
 
+@pytest.mark.parametrize("length", [1, 2, 5, 50])
+def test_same_strings(length):
+    # Made-up codes with few letters, so that many long strings repeat.
+    parts = [np.random.default_rng(k % 7).integers(1, 4, 20 + 9 * k) for k in range(12)]
+    text = np.concatenate([np.append(part, 0) for part in parts])
+    suffixes, classes = repeated_passages.same_strings(text, length)
+    want, found = {}, {}
+    for at, same in zip(suffixes.tolist(), classes.tolist(), strict=True):
+        string = text[at:at + length].tolist()
+        want.setdefault(tuple(string) if len(string) == length and 0 not in string else ("alone", at), []).append(at)
+        found.setdefault(same, []).append(at)
+    assert sorted(suffixes) == list(range(len(text)))
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, want.values()))
+
+
 @pytest.mark.parametrize("common_pieces", [repeated_passages.COMMON_PIECES, 1])
 def test_repeated_passages(documents, texts, nothing, monkeypatch, common_pieces):
     monkeypatch.setattr(repeated_passages, "COMMON_PIECES", common_pieces)
