@@ -75,3 +75,27 @@ def test_tfidf_long_form_equals_mllib_vectors(spark, data_root):
     got = {(r.line_id, r.term): r.weight for r in categorizer.tfidf_terms(model, frame).collect()}
     assert got.keys() == expected.keys()
     assert all(abs(got[k] - expected[k]) < 1e-9 for k in got)
+
+
+def test_budget_plan_scores_each_line_once(spark, monkeypatch):
+    scored = spark.createDataFrame(
+        [(1, 1, "2024-03-05", "-5.00", "expense", True, "food"), (1, 1, "2024-03-06", "-15.00", None, True, "rent")],
+        "upload_id long, account_id long, day string, money string, direction string, has_direction_field boolean, category string")
+    calls = spark.sparkContext.accumulator(0)
+
+    def predicted(category):
+        calls.add(1)
+        return category
+
+    from pyspark.sql import functions as F
+    scored = scored.select("*", F.to_timestamp_ntz("day").alias("txn_ts"), F.col("money").cast("decimal(18,4)").alias("amount"),
+                           F.udf(predicted)("category").alias("predicted_category"))
+    accounts = spark.createDataFrame([(1, 1)], "account_id long, x int")
+    targets = accounts.select("account_id", F.lit("ok").alias("status"), F.lit(10.0).alias("target_savings"),
+                              F.lit(100.0).alias("spendable_budget"))
+    monkeypatch.setattr(categorizer_reports, "scored_lines", lambda *_: scored)
+    monkeypatch.setattr(categorizer_reports, "read_table", lambda *_: accounts)
+    monkeypatch.setattr(categorizer_reports.budget, "budget_targets", lambda _: targets)
+    plan = categorizer_reports.predicted_category_budget_plan(spark, "")
+    assert {r.predicted_category: r.recommended_spend for r in plan.collect()} == {"food": 25.0, "rent": 75.0}
+    assert calls.value == 2
