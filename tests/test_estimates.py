@@ -99,3 +99,20 @@ def test_budget_plan_scores_each_line_once(spark, monkeypatch):
     plan = categorizer_reports.predicted_category_budget_plan(spark, "")
     assert {r.predicted_category: r.recommended_spend for r in plan.collect()} == {"food": 25.0, "rent": 75.0}
     assert calls.value == 2
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_term_weights_do_not_shuffle_lines(spark):
+    from fintally.operators import categorizer
+
+    rows = spark.createDataFrame([(1, "corner cafe corner", 5.0), (2, "city cab", 7.0), (3, "", 1.0)],
+                                 "line_id long, text string, amount_abs double")
+    weights = categorizer.tfidf_terms(categorizer.fit_text_features(rows), rows)
+    assert "hashpartitioning" not in _plan(weights)
+    found = defaultdict(set)
+    for r in weights.collect():
+        found[r.line_id].add(r.term)
+    assert found == {1: {"corner", "cafe", "corner cafe", "cafe corner"}, 2: {"city", "cab", "city cab"}}
