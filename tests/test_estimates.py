@@ -116,3 +116,22 @@ def test_term_weights_do_not_shuffle_lines(spark):
     for r in weights.collect():
         found[r.line_id].add(r.term)
     assert found == {1: {"corner", "cafe", "corner cafe", "cafe corner"}, 2: {"city", "cab", "city cab"}}
+
+
+def test_line_quality_keeps_no_table_of_lines(spark):
+    import datetime as dt
+
+    from fintally.operators import statements
+
+    uploads = spark.createDataFrame([(1, 1, "Date,Description,Amount"), (2, 1, "Date,Description,Amount")],
+                                    "upload_id long, account_id long, header_line string")
+    first, later = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    # Line 1 comes twice and is corrected twice, line 2 comes three times, line 3 once.
+    received = [(1, first), (1, first), (1, later), (1, dt.datetime(2024, 1, 3)), (2, first), (2, first), (2, first), (3, later)]
+    lines = spark.createDataFrame(
+        [(line, 1, 1, line, at, "2024-01-01", "cafe", "-5") for line, at in received],
+        "line_id long, upload_id long, account_id long, line_no int, received_at timestamp, field_1 string, field_2 string, field_3 string")
+    quality = statements.line_quality(lines, uploads)
+    counts = ("rows_delivered", "distinct_lines", "exact_repeats", "corrected_lines", "kept")
+    assert {r.upload_id: tuple(r[c] for c in counts) for r in quality.collect()} == {1: (8, 3, 3, 1, 3), 2: (0, 0, 0, 0, 0)}
+    assert not [row for row in _plan(quality).splitlines() if "HashAggregate" in row and "line_id" in row]
