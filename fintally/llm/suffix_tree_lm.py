@@ -271,7 +271,7 @@ def _word_logs(batches: Iterator[pa.RecordBatch], table: GramTable) -> Iterator[
     """
     for batch in batches:
         lists = batch["logs"]
-        for row, data, offsets in blocks(batch["text"], 4 << 20):
+        for row, data, offsets in blocks(batch["text"], 1 << 20):
             words = split_words(data, offsets, NOT_SPACE)
             byte_logs = table.look_up(text_grams(data, words)[0]).astype(np.float64)
             ends = np.cumsum(words.ends - words.starts + 1)
