@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,22 +97,22 @@ def log_count_ratios(features: pa.ListArray, good: np.ndarray) -> np.ndarray:
     return np.log(shares[1] / shares[0])
 
 
-def fit_hinge(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, size: int,
+def fit_hinge(row: Callable[[int], tuple[np.ndarray, np.ndarray]], labels: np.ndarray, size: int,
               cost: float = 1.0, passes: int = 12, seed: int = 42) -> tuple[np.ndarray, float]:
     """Weights and bias of a linear model with hinge loss, by dual coordinate descent.
 
-    ``rows`` are sparse vectors (indices, values) and ``labels`` are 1 or -1. Both
-    classes get the same total cost. The bias is the weight of a constant 1.
+    ``row`` gives the sparse vector (indices, values) of each of the ``labels``, which are 1 or -1.
+    Both classes get the same total cost. The bias is the weight of a constant 1.
     """
     weights, bias = np.zeros(size), 0.0
-    alphas = np.zeros(len(rows))
+    alphas = np.zeros(len(labels))
     share = np.where(labels > 0, (labels > 0).mean(), (labels < 0).mean())
     limits = cost * 0.5 / np.maximum(share, 1e-9)
-    lengths = np.array([values @ values + 1 for _, values in rows])
+    lengths = np.array([values @ values + 1 for _, values in map(row, range(len(labels)))])
     rng = np.random.default_rng(seed)
     for _ in range(passes):
-        for i in rng.permutation(len(rows)):
-            indices, values = rows[i]
+        for i in rng.permutation(len(labels)):
+            indices, values = row(i)
             gradient = labels[i] * (weights[indices] @ values + bias) - 1
             new = min(max(alphas[i] - gradient / lengths[i], 0.0), limits[i])
             if new != alphas[i]:
@@ -163,27 +164,35 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
                 yield pa.RecordBatch.from_arrays([lists, rest["label"], rest["place"]], names=["features", "label", "place"])
 
     fitted = (labelled.select("text", "label", F.xxhash64("text").alias("place"))
-              .mapInArrow(extract, "features array<int>, label int, place long").toArrow().sort_by("place"))
-    good = fitted["label"].to_numpy() == 1
+              .mapInArrow(extract, "features array<int>, label int, place long").toArrow())
+    order = pc.sort_indices(fitted["place"]).to_numpy()
+    good = fitted["label"].to_numpy()[order] == 1
     if good.all() or not good.any():
         share = float(good.mean()) if len(good) else 0.5
         return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), 0.0, 0.0, float(np.log((share + 1e-6) / (1 - share + 1e-6))))
-    ratios = log_count_ratios(fitted["features"].combine_chunks(), good)
-    vectors = []
-    for features in fitted["features"]:
-        features = features.values.to_numpy()
-        values = ratios[features]
-        vectors.append((features, values / max(np.sqrt(values @ values), 1e-9)))
-    held = np.arange(len(vectors)) % 5 == 4
+    lists = fitted["features"].combine_chunks()
+    ratios = log_count_ratios(lists, fitted["label"].to_numpy() == 1)
+    features, first = lists.values.to_numpy(), lists.offsets.to_numpy()
+    del fitted
+    norms = np.array([max(np.sqrt(values @ values), 1e-9) for values in
+                      (ratios[features[first[k]:first[k + 1]]] for k in order)])
+
+    def vector(i: int) -> tuple[np.ndarray, np.ndarray]:
+        """The weighted set of a text, made anew each time: all of them would take many times the memory of the sets."""
+        indices = features[first[order[i]]:first[order[i] + 1]]
+        return indices, ratios[indices] / norms[i]
+
+    held = np.arange(len(order)) % 5 == 4
     if len(set(good[held])) < 2 or len(set(good[~held])) < 2:
         held[:] = True
-        fit_on = ~np.zeros_like(held)
+        fit_on = np.arange(len(order))
     else:
-        fit_on = ~held
-    weights, bias = fit_hinge([v for v, x in zip(vectors, fit_on, strict=True) if x],
-                              np.where(good, 1, -1)[fit_on], FEATURES)
-    margins = np.array([weights[i] @ v + bias for (i, v), x in zip(vectors, held, strict=True) if x])
+        fit_on = np.flatnonzero(~held)
+    weights, bias = fit_hinge(lambda k: vector(fit_on[k]), np.where(good, 1, -1)[fit_on], FEATURES)
+    margins = np.array([weights[i] @ v + bias for i, v in map(vector, np.flatnonzero(held))])
     slope, shift = fit_probability(margins, good[held])
+    del lists, features
+    pa.default_memory_pool().release_unused()
     return QualityModel(weights * ratios, ratios, bias, slope, shift)
 
 

@@ -7,6 +7,7 @@ import math
 import random
 import re
 from collections import defaultdict
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -389,3 +390,24 @@ def test_language_model_tree_against_brute_force(spark):
     whole, parts = ([r.score for r in suffix_tree_lm.score_texts(documents, F.col("trains"), table_grams=n).orderBy("score").collect()]
                     for n in (10**6, 100))
     assert whole == pytest.approx(parts, abs=1e-4) and whole[::2] == pytest.approx(whole[1::2])
+
+
+def test_fitting_quality_holds_no_weighted_sets(spark, monkeypatch):
+    """Two million features (made-up words) take 16 MB as weights, which must not all be there at once."""
+    from pyspark.sql import functions as F
+
+    words = F.expr("array_join(transform(sequence(1, 1000), i -> cast(hash(id, i) AS string)), ' ')")
+    labelled = spark.range(2000).select(words.alias("text"), (F.col("id") % 2).cast("int").alias("label"))
+    fit_hinge, held = quality.fit_hinge, []
+
+    def fit(*args, **settings):
+        held.append(tracemalloc.get_traced_memory()[0])
+        return fit_hinge(*args, **settings)
+
+    monkeypatch.setattr(quality, "fit_hinge", fit)
+    tracemalloc.start()
+    try:
+        quality.fit_quality(labelled)
+    finally:
+        tracemalloc.stop()
+    assert held[0] < 10e6
