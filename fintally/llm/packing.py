@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
+from string import punctuation
 from struct import pack
 from typing import NamedTuple
 from unicodedata import is_normalized
@@ -36,9 +37,9 @@ MOST_PADDING = 0.02
 LEAST_GAP = 4
 #: Counts of a size in a task (12 bytes each) that may be broadcast; with more, pieces are shuffled to them.
 BROADCAST_COUNTS = 4_000_000
-#: Memory for remembered words in each Python worker, and what an entry takes beside its ids.
+#: Memory for remembered words in each Python worker, and what a word takes beside its ids.
 CACHE_BYTES = 64 << 20
-ENTRY_BYTES = 200
+WORD_BYTES = 25
 
 
 class SpelledLetters(dict):
@@ -53,34 +54,35 @@ class SpelledLetters(dict):
         return self[letter]
 
 
-class TokenCache(dict):
-    """Token ids (little-endian 32-bit) of stretches of text without ASCII white space, by their 64-bit hash.
+class TokenCache:
+    """Token ids (little-endian 32-bit) of stretches of text without ASCII white space, found by their 64-bit hash.
 
-    Only for tokenizers that treat such stretches independently. Kept by each
-    Python worker from task to task and emptied when it takes over ``CACHE_BYTES``.
+    Only for tokenizers that treat such stretches independently. Kept by each Python worker from task to
+    task. A corpus has millions of different words, so they are rows of arrays, sorted by ``hashes``: ``starts``
+    and ``sizes`` tell where in ``ids`` a word's tokens are, and ``met`` whether it was met again.
     """
 
     def __init__(self, path: str) -> None:
-        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.letters = SpelledLetters(self.tokenizer)
-        self.bytes = 0
-        self.stops = {"": b""} | {c: self._ids(c).tobytes() for c in ".,"}
+        self.stops = lru_cache(10_000)(lambda stops: self._ids(stops).tobytes())
         self.mark = self._ids("\x01")
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, "<u4")
+        self.starts, self.sizes, self.met = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
         # Words of letters may go straight to the model if the steps before it only
-        # lower their case, spell their bytes and split off a full stop or comma.
-        probes = ["Qwertyuiopasdfghjklzxcvbnm", "Größe", "été", "Straße.", "niño,"]
+        # lower their case, spell their bytes and split off the punctuation at their end.
+        probes = ["Qwertyuiopasdfghjklzxcvbnm", "Größe", "été", "Straße.", "niño,", "sum.***", *(f"a{c}" for c in punctuation)]
         self.plain = all(self._plain_ids(p) == self._ids(p).tobytes() for p in probes)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _plain_ids(self, word: str) -> bytes | None:
-        """Ids of a word of letters with at most a full stop or comma after it; None for other words."""
-        stop = word[-1] if word[-1] in self.stops else ""
-        word = word[:-1] if stop else word
+    def _plain_ids(self, text: str) -> bytes | None:
+        """Ids of a word of letters with nothing but ASCII punctuation after it; None for other words."""
+        word = text.rstrip(punctuation)
+        stops = text[len(word):]
         if "\u03a3" in word or not (word := word.lower()).isalpha():  # a capital sigma's lower case depends on its place
             return None
         if not word.isascii():
@@ -88,48 +90,72 @@ class TokenCache(dict):
                 return None
             word = word.translate(self.letters)
         ids = [t.id for t in self.model.tokenize(word)]
-        return pack(f"<{len(ids)}I", *ids) + self.stops[stop]
+        return pack(f"<{len(ids)}I", *ids) + (self.stops(stops) if stops else b"")
 
-    def _learn(self, words: dict[int, str]) -> None:
-        """Encode new words; those that aren't plain a thousand at a time, with a rare character between them."""
+    def _learn(self, words: list[str]) -> list[bytes]:
+        """Ids of new words; those that aren't plain are encoded a thousand at a time, with a rare character between them."""
+        found = [self._plain_ids(word) if self.plain else None for word in words]
         rest = []
-        for key, word in words.items():
-            ids = self._plain_ids(word) if self.plain else None
-            if ids is None and (len(self.mark) != 1 or "\x01" in word):
-                ids = self._ids(word).tobytes()
-            if ids is None:
-                rest.append((key, word))
-            else:
-                self[key] = ids
-        for k in range(0, len(rest), 1000):
-            some = rest[k:k + 1000]
-            ids = self._ids(" \x01 ".join([*(w for _, w in some), ""]))
+        for k, word in enumerate(words):
+            if found[k] is None and (len(self.mark) != 1 or "\x01" in word):
+                found[k] = self._ids(word).tobytes()
+            elif found[k] is None:
+                rest.append(k)
+        for start in range(0, len(rest), 1000):
+            some = rest[start:start + 1000]
+            ids = self._ids(" \x01 ".join([*(words[k] for k in some), ""]))
             ends = np.flatnonzero(ids == self.mark[0])
             starts, joined = np.concatenate([[0], ends[:-1] + 1]), ids.tobytes()
-            self.update((key, joined[a:b]) for (key, _), a, b in
-                        zip(some, (4 * starts).tolist(), (4 * ends).tolist(), strict=True))
+            for k, a, b in zip(some, (4 * starts).tolist(), (4 * ends).tolist(), strict=True):
+                found[k] = joined[a:b]
+        return found
+
+    def _forget(self) -> None:
+        """Keep only words that were met again since the last time, or none if those still take half of the room."""
+        keep = self.met
+        if (WORD_BYTES * keep.sum() + 4 * self.sizes[keep].sum()) > CACHE_BYTES // 2:
+            keep = np.zeros_like(keep)
+        self.hashes, starts, self.sizes = self.hashes[keep], self.starts[keep], self.sizes[keep]
+        self.ids, self.starts = take_spans(self.ids, starts, self.sizes)
+        self.met = np.zeros(len(self.hashes), bool)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts end to end, and where each text's begin."""
         words = split_words(data, offsets, NOT_SPACE, SAME_BYTE)
-        if self.bytes > CACHE_BYTES:
-            self.clear()
-            self.bytes = 0
-        distinct, where, each = np.unique(words.hashes, return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        found = list(map(self.get, keys))
-        text = data.tobytes()
-        new = [k for k, ids in enumerate(found) if ids is None]
-        spans = zip(words.starts[where[new]].tolist(), words.ends[where[new]].tolist(), strict=True)
-        self._learn({keys[k]: text[a:b].decode("utf-8", "replace") for k, (a, b) in zip(new, spans, strict=True)})
-        for k in new:
-            found[k] = self[keys[k]]
-            self.bytes += len(found[k]) + ENTRY_BYTES
-        ids = np.frombuffer(b"".join(found), "<u4")
+        if WORD_BYTES * len(self.hashes) + 4 * len(self.ids) > CACHE_BYTES:
+            self._forget()
+        distinct = pa.array(words.hashes).dictionary_encode()
+        each, hashes = distinct.indices.to_numpy(), distinct.dictionary.to_numpy()
+        where = np.empty(len(hashes), np.int64)
+        where[each] = np.arange(len(each))
+        order = np.argsort(hashes)
+        hashes, where = hashes[order], where[order]
+        place = np.searchsorted(self.hashes, hashes)
+        known = np.zeros(len(hashes), bool)
+        inside = place < len(self.hashes)
+        known[inside] = self.hashes[place[inside]] == hashes[inside]
+        self.met[place[known]] = True
+        new, text = where[~known], data.tobytes()
+        found = self._learn([text[a:b].decode("utf-8", "replace") for a, b in
+                             zip(words.starts[new].tolist(), words.ends[new].tolist(), strict=True)])
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        starts, sizes = (np.cumsum(sizes) - sizes)[each], sizes[each]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        return ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)], ends[words.first]
+        before = place[~known]
+        self.starts = np.insert(self.starts, before, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, before, sizes)
+        self.hashes = np.insert(self.hashes, before, hashes[~known])
+        self.met = np.insert(self.met, before, False)
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), "<u4")])
+        row = np.empty(len(hashes), np.int64)
+        row[order] = place + np.cumsum(~known) - ~known  # new words before a word move it on
+        row = row[each]
+        ids, starts = take_spans(self.ids, self.starts[row], self.sizes[row])
+        return ids, np.append(starts, len(ids))[words.first]
+
+
+def take_spans(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spans of ``values`` end to end, and where each begins."""
+    first = np.cumsum(sizes) - sizes
+    return values[np.arange(sizes.sum()) + np.repeat(starts - first, sizes)], first
 
 
 @cache

@@ -11,6 +11,7 @@ import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fintally.llm import (
@@ -25,6 +26,7 @@ from fintally.llm import (
     suffix_tree_lm,
     token_counts,
 )
+from fintally.llm.text_arrays import blocks
 from tests.support import assert_same_rows
 
 SCHEMA = "doc_id long, text string, kept string, shard int"
@@ -242,6 +244,32 @@ def test_packing_round_trip(documents, texts, nothing, tokenizer_path):
     assert packing.pack_documents(nothing, tokenizer_path).count() == 0
 
 
+def test_words_are_encoded_once(tokenizer_path, monkeypatch):
+    """Ten thousand made-up words fit into a megabyte with their tokens."""
+    monkeypatch.setattr(packing, "CACHE_BYTES", 1 << 20)
+    words, encoded = packing.TokenCache(tokenizer_path), []
+    text = " ".join(f"{a}{b}{c}{d}" for a, b, c, d in itertools.product("bcdfghklmn", "aeiouyrstw", "bcdfghklmn", "aeiouyrstw"))
+    learn = words._learn
+    monkeypatch.setattr(words, "_learn", lambda new: encoded.append(len(new)) or learn(new))
+    _, data, offsets = next(blocks(pa.array([text])))
+    first, again = words.encode(data, offsets)[0], words.encode(data, offsets)[0]
+    assert encoded == [10_000, 0]
+    assert first.tolist() == again.tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_forgotten_words_are_encoded_again(tokenizer_path, monkeypatch):
+    monkeypatch.setattr(packing, "CACHE_BYTES", 2000)
+    words = packing.TokenCache(tokenizer_path)
+    rng = random.Random(5)
+    for _ in range(40):
+        # Made-up words with all that the tokenizer treats in a way of its own.
+        some = ["".join(rng.choices(["a", "Be", "é", "e\u0301", "Σ", "7", "'s", "'", "!!", ".", "$", "\u0338", "<|endoftext|>"], k=3)) for _ in range(30)]
+        _, data, offsets = next(blocks(pa.array([" ".join(some), "", "and so on, and so on."])))
+        ids, starts = words.encode(data, offsets)
+        want = [words.tokenizer.encode(t, add_special_tokens=False).ids for t in (" ".join(some), "", "and so on, and so on.")]
+        assert [ids[a:b].tolist() for a, b in itertools.pairwise(starts.tolist())] == want
+
+
 @pytest.mark.parametrize("least", [131, 171, 250])
 def test_long_documents_are_cut_to_save_padding(least):
     rng, counts, room = np.random.default_rng(3), {}, 256
