@@ -22,7 +22,7 @@ from fintally.llm.text_arrays import LETTER_OR_DIGIT, blocks, split_words
 
 WINDOW_WORDS = 13
 #: Text under one index. Memory for a task is some 20 times this.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 1 << 20
 #: Bytes of benchmark text that are searched in one pass over the documents.
 PHRASE_BLOCK_BYTES = 16 << 20
 _SAMPLE_EVERY = 16

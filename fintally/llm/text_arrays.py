@@ -2,7 +2,7 @@
 
 Tasks receive texts as Arrow batches. The helpers here view a batch as one
 byte array and find and hash all of its words with numpy, so no Python object
-is made for each word. Batches are handled in blocks of a few megabytes,
+is made for each word. Batches are handled in blocks of half a megabyte,
 which bounds memory whatever the length of the texts.
 """
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 512 << 10
 
 #: Upper-case ASCII letters folded to lower case; every other byte unchanged.
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)

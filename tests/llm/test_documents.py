@@ -26,7 +26,7 @@ from fintally.llm import (
     suffix_tree_lm,
     token_counts,
 )
-from fintally.llm.text_arrays import blocks
+from fintally.llm.text_arrays import BLOCK_BYTES, LETTER_OR_DIGIT, blocks, split_words
 from tests.support import assert_same_rows
 
 SCHEMA = "doc_id long, text string, kept string, shard int"
@@ -439,3 +439,20 @@ def test_fitting_quality_holds_no_weighted_sets(spark, monkeypatch):
     finally:
         tracemalloc.stop()
     assert held[0] < 10e6
+
+
+def test_long_columns_take_little_memory():
+    """Eight megabytes of made-up texts are looked at in small blocks, whose arrays take far more than the texts."""
+    rng = np.random.default_rng(4)
+    texts = pa.array([" ".join(map(str, rng.integers(0, 5000, 1600))) for _ in range(1000)])
+    model = quality.QualityModel(np.ones(quality.FEATURES), np.ones(quality.FEATURES), 0.0, 1.0, 0.0)
+    item = next(blocks(texts[:1]))[1:]
+    phrases = decontamination._phrases([("item", split_words(*item, LETTER_OR_DIGIT).hashes)], 13)
+    for look, size in ((model.scores, BLOCK_BYTES), (lambda *block: decontamination.search_shard(*block, phrases), decontamination.SHARD_BYTES)):
+        tracemalloc.start()
+        try:
+            for _, data, offsets in blocks(texts, size):
+                look(data, offsets)
+            assert tracemalloc.get_traced_memory()[1] < 60e6
+        finally:
+            tracemalloc.stop()
